@@ -9,6 +9,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Mapping
 from typing import Any
@@ -18,13 +19,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder from ``spark.checkpoint.dir``; raises when unset."""
+    """The shared folder from ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  A ``local[...]`` session runs on
+    one machine, so when the setting is unset there, a fresh folder under
+    the system temporary directory is named as the session's checkpoint
+    folder and used.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+        root = sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rivulet-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
