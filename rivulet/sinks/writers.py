@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rivulet.functions.json import JSON_WRITE_OPTIONS, json_message
+from rivulet.functions.json import json_message
 from rivulet.sources.files import merged_options
 
+# Text formats written by the file sink keep timestamps to the microsecond.
+FILE_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 # Sink types accepted in a pipeline spec.
 SINK_TYPES = ("file", "kafka", "es", "console")
 
@@ -45,7 +48,7 @@ def file_writer(
     sink writes exactly once: its log in ``path/_spark_metadata`` lists the
     committed files, and readers of ``path`` see only those."""
     reject_duplicate_columns(df, "file")
-    opts = merged_options(JSON_WRITE_OPTIONS if format == "json" else None, options)
+    opts = merged_options(FILE_TIME_OPTIONS if format in ("json", "csv", "xml") else None, options)
     w = df.writeStream.format(format).outputMode(mode).options(**opts).option("path", path)
     if partition_by:
         w = w.partitionBy(*partition_by)
