@@ -397,7 +397,7 @@ WITH t AS (
                 OR process_time >= lag(process_time) OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS new_s
   FROM people_feed WHERE name IS NOT NULL AND process_time IS NOT NULL
   WINDOW w AS (PARTITION BY name ORDER BY process_time)),
-s AS (SELECT *, sum(new_s) OVER (PARTITION BY name ORDER BY process_time
+s AS (SELECT *, sum(new_s) OVER (PARTITION BY name ORDER BY process_time, new_s DESC
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM t)
 SELECT name, min(process_time) AS session_start, max(process_time) + INTERVAL 30 MINUTE AS session_end,
        count(*) AS rows
