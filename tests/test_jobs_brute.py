@@ -392,7 +392,10 @@ def test_approximate_jobs_within_bounds(spark, folder):
         assert r.n == len(vals)
         for q, got in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
-            assert ranks and any(abs(k - q * len(vals)) <= 0.01 * len(vals) for k in ranks)
+            # No 1-based rank lies within 0.01 n of q n when n is small and q n
+            # is not a whole number; then the nearest rank (half a rank away) is best.
+            bound = max(0.01 * len(vals), 0.5)
+            assert ranks and any(abs(k - q * len(vals)) <= bound for k in ranks)
 
 
 def test_validate_specs_matches_python_rules(spark, folder):
