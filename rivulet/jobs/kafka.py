@@ -223,3 +223,23 @@ SELECT topic, date_trunc('minute', "timestamp") AS minute, count(*) AS records,
        CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS bytes
 FROM kafka_records GROUP BY ALL
 """
+
+
+def payload_key_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic and UTC hour: JSON payloads, and how many use the wrong
+    key spelling 'Name', lack a string name, carry age as text, or lack a
+    parseable event_time - a schema-drift report for the producers."""
+    df = records(spark, folder).withColumn("__v", parse_json_object(utf8_text("value")))
+    df = df.filter(F.col("__v").isNotNull())
+    v = F.col("__v")
+
+    def kind(path: str):
+        return F.schema_of_variant(F.variant_get(v, path, "variant"))
+
+    return df.groupBy("topic", utc_floor("timestamp", HOUR).alias("hour")).agg(
+        F.count(F.lit(1)).alias("payloads"),
+        F.count_if(F.variant_get(v, "$.Name", "variant").isNotNull()).alias("capitalized_name"),
+        F.count_if(F.coalesce(kind("$.name") != "STRING", F.lit(True))).alias("no_text_name"),
+        F.count_if(kind("$.age") == "STRING").alias("age_as_text"),
+        F.count_if(timestamp_field(v, "$.event_time").isNull()).alias("no_event_time"),
+    )

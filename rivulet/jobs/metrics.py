@@ -338,3 +338,29 @@ SELECT query_name, count(*) AS n,
        CASE WHEN count(*) >= 2 AND min(x) < max(x) AND min(y) < max(y) THEN regr_r2(y, x) END AS r2
 FROM p GROUP BY query_name
 """
+
+
+def hourly_throughput(spark: SparkSession, folder: str) -> DataFrame:
+    """Per query name (NULL its own group) and UTC hour of event time:
+    distinct progress events, input rows, empty batches and mean processed
+    rows per second over the batches that parsed."""
+    from rivulet.functions.time import utc_floor
+
+    df = with_progress(distinct_events(events(spark, folder)).filter(F.col("event") == "progress"))
+    rate = field(F.col("p"), "$.processedRowsPerSecond", "double")
+    return df.groupBy("query_name", utc_floor("event_time", 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.coalesce(F.sum("num_input_rows"), F.lit(0)).cast("long").alias("input_rows"),
+        F.count_if(F.col("num_input_rows") == 0).alias("empty_batches"),
+        F.avg(rate).alias("avg_rows_per_second"),
+    )
+
+
+HOURLY_THROUGHPUT_SQL = f"""
+SELECT query_name, date_trunc('hour', event_time) AS hour, count(*) AS batches,
+       CAST(coalesce(sum(num_input_rows), 0) AS BIGINT) AS input_rows,
+       count(*) FILTER (WHERE num_input_rows = 0) AS empty_batches,
+       avg(CASE WHEN json_valid(progress_json) AND json_type(progress_json) = 'OBJECT'
+                THEN (progress_json::JSON->>'$.processedRowsPerSecond')::DOUBLE END) AS avg_rows_per_second
+FROM (SELECT DISTINCT * FROM query_events) WHERE event = 'progress' GROUP BY ALL
+"""

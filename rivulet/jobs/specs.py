@@ -18,3 +18,18 @@ def validate_specs(spec_table: DataFrame) -> DataFrame:
 
 def validate_flow_specs(spark: SparkSession, folder: str) -> DataFrame:
     return validate_specs(table(spark, folder, "flow_specs"))
+
+
+def spec_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per submitted spec name (NULL its own group): submissions, distinct
+    spec texts, first and last submission, and whether the latest one is
+    valid."""
+    df = validate_specs(table(spark, folder, "flow_specs")).join(
+        table(spark, folder, "flow_specs").select("spec_id", "spec_json", "submitted_at"), "spec_id")
+    return df.groupBy("spec_name").agg(
+        F.count(F.lit(1)).alias("submissions"),
+        F.count_distinct("spec_json").alias("versions"),
+        F.min("submitted_at").alias("first_submitted"),
+        F.max("submitted_at").alias("last_submitted"),
+        F.max_by("valid", F.struct("submitted_at", "spec_id")).alias("latest_valid"),
+    )

@@ -40,6 +40,7 @@ CASES = [
     (metrics.slow_batches, metrics.SLOW_BATCHES_SQL),
     (metrics.anomaly_flags, metrics.ANOMALY_FLAGS_SQL),
     (metrics.duration_model, metrics.DURATION_MODEL_SQL),
+    (metrics.hourly_throughput, metrics.HOURLY_THROUGHPUT_SQL),
     (joins.people_alias_equality, joins.PEOPLE_ALIAS_EQUALITY_SQL),
     (joins.people_alias_interval, joins.PEOPLE_ALIAS_INTERVAL_SQL),
     (joins.pre_step_join, joins.PRE_STEP_JOIN_SQL),
