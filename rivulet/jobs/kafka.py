@@ -16,6 +16,7 @@ from rivulet.functions.text import strict_int, utf8_text
 from rivulet.functions.time import seconds_between, utc_floor
 from rivulet.jobs.tables import stream, table
 from rivulet.operators.joins import interval_join
+from rivulet.operators.repeats import mark_repeats
 from rivulet.sinks.writers import es_documents, kafka_messages
 from rivulet.sources.kafka import kafka_payload
 from rivulet.streaming.runner import run_location, stream_to_folder
@@ -93,21 +94,17 @@ def payload_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_free(spark: SparkSession, folder: str) -> DataFrame:
     """Records that do not repeat an earlier record of their partition: a
     repeat has a lower offset, equal key and value (NULL equal to NULL) and
-    a timestamp at most 60 seconds earlier."""
+    a timestamp at most 60 seconds earlier.
+
+    Repeats are found with a time-range window per (topic, partition, key,
+    value) and hour, never by pairing records, so a message sent many times
+    (a heartbeat, a tombstone) costs one sorted pass, not a quadratic join.
+    """
     rec = records(spark, folder).select("topic", "partition", "offset", "key", "value", "timestamp")
-    prior = rec.select(
-        F.col("topic").alias("p_topic"), F.col("partition").alias("p_partition"),
-        F.col("offset").alias("p_offset"), F.col("key").alias("p_key"),
-        F.col("value").alias("p_value"), F.col("timestamp").alias("p_ts"))
-    cond = (
-        (rec["topic"] == prior["p_topic"]) & (rec["partition"] == prior["p_partition"])
-        & rec["key"].eqNullSafe(prior["p_key"]) & rec["value"].eqNullSafe(prior["p_value"])
-        & (prior["p_offset"] < rec["offset"])
-        & (prior["p_ts"] <= rec["timestamp"])
-        & (prior["p_ts"] >= rec["timestamp"] - F.expr("INTERVAL 60 SECONDS"))
-    )
-    kept = rec.join(prior, cond, "left_anti")
-    return kept.select("topic", "partition", "offset", utf8_text("value").alias("value_text"))
+    marked = mark_repeats(rec, ["topic", "partition", "key", "value"],
+                          "timestamp", "offset", 60)
+    return marked.filter(~F.col("is_repeat")).select(
+        "topic", "partition", "offset", utf8_text("value").alias("value_text"))
 
 
 def partition_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:

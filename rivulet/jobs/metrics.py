@@ -8,7 +8,7 @@ NULL test and the typed fields come from ``try_variant_get``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.json import field, json_message, parse_json_object
@@ -213,12 +213,23 @@ def duration_breakdown(spark: SparkSession, folder: str) -> DataFrame:
         *[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for _, n in DURATION_PHASES])
 
 
+def lower_median(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Per ``key``, the smallest ``value`` with at least half of the key's
+    values at or below it.  Exact, from a histogram of distinct values, so
+    no group's rows are ever sorted in one task."""
+    hist = df.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("__k"))
+    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cum = hist.withColumn("__cum", F.sum("__k").over(w)).withColumn(
+        "__n", F.sum("__k").over(Window.partitionBy(key)))
+    return cum.filter(2 * F.col("__cum") >= F.col("__n")).groupBy(key).agg(F.min(value).alias("median"))
+
+
 def slow_batches(spark: SparkSession, folder: str, factor: int = 10) -> DataFrame:
     """Batches taking at least ``factor`` times their query's lower median
     trigger time."""
     df = _durations(parsed_progress(spark, folder))
-    med = df.groupBy(F.col("query_id").alias("q")).agg(
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY trigger_ms)").cast("long").alias("median_ms"))
+    med = lower_median(df, "query_id", "trigger_ms").select(
+        F.col("query_id").alias("q"), F.col("median").alias("median_ms"))
     out = df.join(med, df["query_id"] == med["q"])
     return out.filter(F.col("trigger_ms") >= F.col("median_ms") * factor).select(
         "query_id", "run_id", "batch_id", "trigger_ms", "median_ms", "add_batch_ms")

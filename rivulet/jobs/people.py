@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rivulet.functions.text import name_key, strict_int, valid_age
 from rivulet.functions.time import seconds_between, utc_date, utc_floor
 from rivulet.jobs.tables import table
+from rivulet.operators.history import change_history
 from rivulet.operators.sessions import sessions
 from rivulet.operators.steps import (
     add_columns,
@@ -323,15 +324,8 @@ def age_history(df: DataFrame) -> DataFrame:
     df = df.withColumn("age", strict_int("age")).filter(
         F.col("name").isNotNull() & F.col("surname").isNotNull()
         & F.col("process_time").isNotNull() & F.col("age").isNotNull())
-    person = ["name", "surname"]
-    order = Window.partitionBy(*person).orderBy("process_time", "file_name", "line_no")
-    starts = df.withColumn("prev", F.lag("age").over(order)).filter(
-        F.col("prev").isNull() | (F.col("prev") != F.col("age")))
-    nxt = Window.partitionBy(*person).orderBy("process_time", "file_name", "line_no")
-    return starts.select(
-        *person, "age", F.col("process_time").alias("valid_from"),
-        F.lead("process_time").over(nxt).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    return change_history(df, ["name", "surname"], ["process_time", "file_name", "line_no"], "age").select(
+        "name", "surname", "age", "valid_from", "valid_to", "is_current")
 
 
 def latest_people(spark: SparkSession, folder: str) -> DataFrame:

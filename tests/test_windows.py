@@ -100,3 +100,28 @@ def test_sessions_match_brute_force_with_hot_key(spark):
     got = Counter((r.name, r.session_start, r.session_end, r.rows)
                   for r in sessions(df, ["name"], "t", 1800, bucket_seconds=3600).collect())
     assert got == want
+
+
+def test_change_history_matches_brute_force_across_buckets(spark):
+    from rivulet.operators.history import change_history
+
+    rnd = random.Random(2)
+    base = dt.datetime(2025, 3, 3)
+    rows = []
+    for i in range(500):
+        k = "hot" if rnd.random() < 0.6 else rnd.choice(["a", "b"])
+        rows.append((k, base + dt.timedelta(seconds=rnd.randrange(0, 20000, 7)), f"f{rnd.randrange(3)}", i,
+                     rnd.choice([30, 30, 31])))
+    rows += rows[:15]
+    df = spark.createDataFrame(rows, "k string, t timestamp, f string, line int, v int")
+    want = Counter()
+    for k in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2], r[3]))
+        starts = [r for i, r in enumerate(mine) if i == 0 or mine[i - 1][4] != r[4]]
+        for j, r in enumerate(starts):
+            nxt = starts[j + 1][1] if j + 1 < len(starts) else None
+            want[(k, r[4], r[1], nxt, nxt is None)] += 1
+    for bucket in (600, 3600, 86400):
+        got = Counter((r.k, r.v, r.valid_from, r.valid_to, r.is_current)
+                      for r in change_history(df, ["k"], ["t", "f", "line"], "v", bucket).collect())
+        assert got == want
