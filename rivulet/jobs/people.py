@@ -95,15 +95,18 @@ def adults_named_b(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stamp(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows with one run timestamp, sparkProcessTime, constant over the run."""
+    """Rows with one run timestamp, sparkProcessTime, constant over the run.
+
+    On a batch frame ``current_timestamp()`` is fixed once per query
+    execution, so the stamp is a moment of the run itself."""
     df = people(spark, folder).select("name", "surname", "age", "process_time")
-    return stamp_time(df, "sparkProcessTime")
+    return stamp_time(df, "sparkProcessTime", mode="batch")
 
 
 def stamped_ka_names(spark: SparkSession, folder: str) -> DataFrame:
     """Stamp the run time, keep names starting with 'Ka' (case-sensitive, raw
     text), project the stamp and the name."""
-    df = stamp_time(people(spark, folder), "sparkProcessTime")
+    df = stamp_time(people(spark, folder), "sparkProcessTime", mode="batch")
     df = filter_all(df, ["name LIKE 'Ka%'"])
     return select_exprs(df, ["sparkProcessTime", "name"])
 

@@ -66,8 +66,9 @@ def stamp_time(
 
     ``mode="run"`` (the default) stamps one constant taken when the plan is
     built, so every row of a run carries the same value.  ``mode="batch"``
-    stamps ``current_timestamp()``, a new value per micro-batch.  ``value``
-    fixes the stamp, for reproducible runs.
+    stamps ``current_timestamp()``: one value per query execution on a batch
+    frame, a new value per micro-batch on a stream.  ``value`` fixes the
+    stamp, for reproducible runs.
     """
     if value is not None:
         stamp = F.lit(value).cast("timestamp")

@@ -59,3 +59,40 @@ def query_events(query: StreamingQuery, started_at: _dt.datetime | None = None)
 
 def metrics_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, METRICS_SCHEMA)
+
+
+# Where metrics rows can go.
+METRIC_TARGETS = ("file", "kafka")
+
+
+def check_targets(targets) -> list[dict]:
+    """Metric targets as a list; raises on an unknown target type."""
+    out = [dict(t) for t in (targets or [])]
+    for t in out:
+        if t.get("type") not in METRIC_TARGETS:
+            raise ValueError(f"unknown metrics target {t.get('type')!r}; expected one of {METRIC_TARGETS}")
+    return out
+
+
+def write_metrics(df: DataFrame, targets) -> None:
+    """Append metrics rows to each target: ``{"type": "file", "path": ...,
+    "format": "json"}`` or ``{"type": "kafka", "topic": ..., "options":
+    {...}}`` (one keyless JSON message per event)."""
+    from rivulet.sinks.writers import FILE_TIME_OPTIONS, kafka_messages
+    from rivulet.sources.files import merged_options
+
+    for t in check_targets(targets):
+        if t["type"] == "file":
+            fmt = t.get("format", "json")
+            opts = merged_options(FILE_TIME_OPTIONS if fmt in ("json", "csv") else None, t.get("options"))
+            df.write.mode("append").format(fmt).options(**opts).save(t["path"])
+        else:
+            opts = merged_options(t.get("options"))
+            kafka_messages(df).write.format("kafka").options(**opts).option("topic", t["topic"]).save()
+
+
+def record_metrics(spark: SparkSession, query: StreamingQuery, targets) -> DataFrame:
+    """Write the events of one query run to ``targets`` and return them."""
+    df = metrics_frame(spark, query_events(query))
+    write_metrics(df, targets)
+    return df
