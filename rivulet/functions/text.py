@@ -11,7 +11,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -67,3 +67,15 @@ def name_key(c: str | Column) -> Column:
     """
     k = _name_key_udf(_col(c))
     return F.when(k != "", k)
+
+
+def with_name_key(df: DataFrame, column: str, alias: str = "name_key") -> DataFrame:
+    """``df`` with the name key of ``column`` added as ``alias``.
+
+    The key is computed once per distinct name (names repeat heavily, so
+    that is a small frame) and joined back; Spark broadcasts the mapping
+    when its measured size allows, and otherwise runs a shuffle join with
+    adaptive skew splitting."""
+    names = df.select(F.col(column).alias("__name")).filter(F.col("__name").isNotNull()).distinct()
+    keys = names.select("__name", name_key("__name").alias(alias))
+    return df.join(keys, df[column] == keys["__name"], "left").drop("__name")

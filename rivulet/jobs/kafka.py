@@ -30,8 +30,10 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parsed_payload(df: DataFrame) -> DataFrame:
-    """Adds ``payload`` (decoded text), ``ok`` (payload is a JSON object)
-    and the person fields; all parsed fields are NULL when ``ok`` is false."""
+    """Adds ``payload`` (decoded text), ``ok`` (payload is a JSON object),
+    the person fields and ``name_is_text`` (the name is a JSON string); all
+    parsed fields are NULL when ``ok`` is false.  The payload is parsed
+    once."""
     text = utf8_text("value")
     df = df.withColumn("payload", text).withColumn("__v", parse_json_object("payload"))
     v = F.col("__v")
@@ -39,6 +41,7 @@ def parsed_payload(df: DataFrame) -> DataFrame:
         "*",
         v.isNotNull().alias("ok"),
         field(v, "$.name", "string").alias("name"),
+        (F.schema_of_variant(F.variant_get(v, "$.name", "variant")) == "STRING").alias("name_is_text"),
         field(v, "$.surname", "string").alias("surname"),
         integer_field(v, "$.age").alias("age"),
         timestamp_field(v, "$.event_time").alias("event_time"),
@@ -160,8 +163,7 @@ def people_interval_join(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed person messages joined to alias rows with the same name whose
     time falls from 0 to 1 hour after the message's event time."""
     msgs = parsed_payload(records(spark, folder)).filter(
-        F.col("ok") & F.col("event_time").isNotNull() & F.col("name").isNotNull()
-        & (F.schema_of_variant(F.variant_get(F.try_parse_json("payload"), "$.name", "variant")) == "STRING"))
+        F.col("ok") & F.col("event_time").isNotNull() & F.col("name_is_text"))
     msgs = msgs.select("topic", "partition", "offset", "name", "event_time")
     alias = table(spark, folder, "alias_feed").select(
         "namerino", F.col("surname").alias("alias_surname"), "spark_process_time")
@@ -207,7 +209,8 @@ def ingestion_to_folder(spark: SparkSession, folder: str, run_id: str | None = N
     return stream_to_folder(kafka_payload(src), name, run_location(spark, name, run_id))
 
 
-# Reference SQL (DuckDB dialect, tables as views, session time zone UTC).
+# SQL stating what the jobs above return (DuckDB dialect, tables as views,
+# session time zone UTC), used to check them.
 
 PARTITION_OFFSET_GAPS_SQL = """
 SELECT topic, partition, min("offset") AS min_offset, max("offset") AS max_offset, count(*) AS records,

@@ -271,7 +271,8 @@ def duration_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables as views, session time zone UTC).
+# SQL stating what the jobs above return (DuckDB dialect, tables as views,
+# session time zone UTC), used to check them.
 
 _PARSED = """(SELECT *, progress_json::JSON AS j FROM (SELECT DISTINCT * FROM query_events)
   WHERE event = 'progress' AND json_valid(progress_json) AND json_type(progress_json) = 'OBJECT')"""

@@ -339,8 +339,8 @@ def people_age_history(spark: SparkSession, folder: str) -> DataFrame:
     return age_history(people(spark, folder))
 
 
-# Reference SQL (DuckDB dialect, tables as views, session time zone UTC)
-# stating what the jobs above return.
+# SQL stating what the jobs above return (DuckDB dialect, tables as views,
+# session time zone UTC), used to check them.
 
 _INT = "CASE WHEN regexp_full_match(age, '-?[0-9]+') THEN TRY_CAST(age AS INTEGER) END"
 _AGE = f"CASE WHEN ({_INT}) BETWEEN 0 AND 150 THEN ({_INT}) END"

@@ -1,4 +1,4 @@
-"""Helpers to compare a job's result with its reference SQL run by DuckDB."""
+"""Helpers to compare a job's result with SQL stating it, run by DuckDB."""
 
 import datetime as dt
 import math

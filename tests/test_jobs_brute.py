@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions of
+"""Jobs without SQL stating their result, checked against plain-Python versions of
 their rules over the same tables."""
 
 import datetime as dt

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL returns, on the
+"""Every job with SQL stating its result returns exactly what the SQL returns, on the
 smallest scale and on the copy with NULLs, repeated rows and repeated keys."""
 
 import pytest
