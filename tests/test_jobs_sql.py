@@ -30,6 +30,7 @@ CASES = [
     (people.latest_people, people.LATEST_BY_PERSON_SQL),
     (streams.latest_by_person_upsert, people.LATEST_BY_PERSON_SQL),
     (people.people_age_history, people.AGE_HISTORY_SQL),
+    (streams.age_history_stream, people.AGE_HISTORY_SQL),
     (kafka.partition_offset_gaps, kafka.PARTITION_OFFSET_GAPS_SQL),
     (kafka.topic_rate_per_minute, kafka.TOPIC_RATE_PER_MINUTE_SQL),
     (metrics.dedup_events, metrics.DEDUP_EVENTS_SQL),

@@ -106,3 +106,28 @@ def test_upsert_rewrites_only_touched_buckets(spark, workdir):
     assert len(versions[1]) == 1 and len(versions[0]) > 1
     got = {r.k: r.v for r in read_current(spark, table).collect()}
     assert len(got) == 50 and got["k1"] == 2 and got["k2"] == 1
+
+
+def test_history_merge_closes_versions_across_batches(spark, workdir):
+    import datetime as dt
+
+    from rivulet.operators.history import change_history
+    from rivulet.streaming.history import history_batch, read_history
+
+    t = dt.datetime(2025, 3, 3, 10)
+    h = dt.timedelta(hours=1)
+    schema = "name string, surname string, process_time timestamp, file_name string, line_no int, age int"
+    b0 = [("ada", "s", t, "f0", 1, 30), ("ada", "s", t + 4 * h, "f0", 2, 31), ("bob", "h", t, "f0", 3, 40)]
+    b1 = [("ada", "s", t + 2 * h, "f1", 1, 35), ("cy", "x", t, "f1", 2, 20)]
+    b2 = [("ada", "s", t + 2 * h, "f1", 1, 35)]
+    loc = os.path.join(workdir, "hist")
+    keys, order = ["name", "surname"], ["process_time", "file_name", "line_no"]
+    for i, b in enumerate((b0, b1, b2, b1)):
+        history_batch(spark.createDataFrame(b, schema), min(i, 2), loc, keys, order, "age", buckets=4)
+    got = sorted(tuple(r) for r in read_history(spark, loc).select(
+        "name", "surname", "age", "valid_from", "valid_to", "is_current").collect())
+    everything = spark.createDataFrame(b0 + b1, schema)
+    want = sorted(tuple(r) for r in change_history(everything, keys, order, "age").select(
+        "name", "surname", "age", "valid_from", "valid_to", "is_current").collect())
+    assert got == want
+    assert ("ada", "s", 35, t + 2 * h, t + 4 * h, False) in got
