@@ -184,13 +184,12 @@ def age_percentiles_per_day(spark: SparkSession, folder: str) -> DataFrame:
 def heavy_hitter_names(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Names with at least ``share`` of the non-NULL names.  Counts are
     exact: per-name partial counts are combined map-side, so the shuffle
-    carries one row per task and name, and the threshold comes from a
-    one-row total."""
+    carries one row per task and name.  The total is one number, counted
+    first and used as a literal threshold."""
     df = people(spark, folder).filter(F.col("name").isNotNull())
+    total = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
     counts = df.groupBy("name").agg(F.count(F.lit(1)).alias("est_rows"))
-    total = df.agg(F.count(F.lit(1)).alias("n"))
-    return counts.crossJoin(F.broadcast(total)).filter(F.col("est_rows") >= F.col("n") * share).select(
-        "name", "est_rows")
+    return counts.filter(F.col("est_rows") >= F.lit(total * share))
 
 
 def distinct_people_estimate(spark: SparkSession, folder: str) -> DataFrame:
