@@ -28,7 +28,7 @@ def history_batch(batch: DataFrame, batch_id: int, location: str, keys: Sequence
 
     def add_rows(prev, fresh):
         new = fresh.select(*cols, "bucket")
-        return new if prev is None else prev.unionByName(new)
+        return (new if prev is None else prev.unionByName(new)).repartition("bucket")
 
     merge_buckets(batch.select(*cols), batch_id, rows_path, keys, add_rows, buckets)
     touched = batch.select(_bucket(keys, buckets).alias("bucket")).distinct()
@@ -37,7 +37,7 @@ def history_batch(batch: DataFrame, batch_id: int, location: str, keys: Sequence
 
     def rebuild(prev, fresh):
         hist = change_history(log.drop("bucket"), keys, order, value)
-        return hist.withColumn("bucket", _bucket(keys, buckets))
+        return hist.withColumn("bucket", _bucket(keys, buckets)).repartition("bucket")
 
     merge_buckets(batch.select(*keys), batch_id, hist_path, keys, rebuild, buckets)
 
