@@ -193,9 +193,10 @@ def test_kafka_people_interval_join(spark, folder):
         for a in by[o["name"]]:
             if et <= a["spark_process_time"] <= et + dt.timedelta(hours=1):
                 want[(r["topic"], r["partition"], r["offset"], a["surname"], naive(a["spark_process_time"]))] += 1
-    got = Counter((r.topic, r.partition, r.offset, r.alias_surname, r.spark_process_time)
-                  for r in kafka.people_interval_join(spark, folder).collect())
-    assert got == want
+    for job in (kafka.people_interval_join, streams.kafka_alias_interval_join):
+        got = Counter((r.topic, r.partition, r.offset, r.alias_surname, r.spark_process_time)
+                      for r in job(spark, folder).collect())
+        assert got == want
 
 
 def _json_values(df, col):
