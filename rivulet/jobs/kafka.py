@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import field, integer_field, json_message, parse_json_object, timestamp_field
+from rivulet.functions.json import field, integer_field, parse_json_object, timestamp_field
 from rivulet.functions.text import strict_int, utf8_text
 from rivulet.functions.time import seconds_between, utc_floor
 from rivulet.jobs.tables import stream, table

@@ -3,7 +3,6 @@ import os
 import warnings
 
 import pytest
-from pyspark.sql import functions as F
 
 from rivulet.operators.steps import STEPS, add_columns, apply_steps, filter_all, remove_columns, select_exprs, stamp_time
 from rivulet.sources.files import file_stream, merged_options, parse_schema

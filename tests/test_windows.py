@@ -3,7 +3,6 @@ import os
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from rivulet.operators.sessions import sessions
 from rivulet.operators.steps import watermark, window_count
