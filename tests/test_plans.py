@@ -33,3 +33,33 @@ def test_hot_aggregations_combine_before_the_shuffle(spark, small):
 def test_interval_join_keys_include_time_bucket(spark, small):
     plan = _plan(joins.match_counts_per_name(spark, small))
     assert "__lbucket" in plan and "__rbucket" in plan
+
+
+def _batch_jobs():
+    import inspect
+
+    from rivulet.jobs import specs
+
+    for m in (people, kafka, metrics, joins, specs):
+        for name, fn in inspect.getmembers(m, inspect.isfunction):
+            if fn.__module__ == m.__name__ and list(inspect.signature(fn).parameters) == ["spark", "folder"]:
+                yield name, fn
+
+
+# Global aggregates end in one partition holding one partial row per task.
+GLOBAL_AGGREGATES = {"distinct_people_estimate"}
+# Jobs that normalize names (Unicode NFC) in an Arrow-batched pandas UDF.
+NAME_KEY_JOBS = {"spelling_variants", "normalized_name_pairs"}
+
+
+def test_no_pairing_or_single_task_steps(spark, small):
+    seen = 0
+    for name, fn in _batch_jobs():
+        plan = _plan(fn(spark, small))
+        seen += 1
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+        if name not in GLOBAL_AGGREGATES:
+            assert "SinglePartition" not in plan, name
+        if name not in NAME_KEY_JOBS:
+            assert "EvalPython" not in plan, name
+    assert seen >= 50
