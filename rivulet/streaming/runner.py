@@ -109,3 +109,23 @@ def stream_to_folder(
     run_query(file_writer(df, out, format, "append", options), name,
               f"{location}/checkpoint", trigger or {"availableNow": True})
     return read_output(df.sparkSession, out, format, df.schema if format != "parquet" else None, options)
+
+
+def small_batch_session(spark: SparkSession, keep_progress: int = 10000) -> SparkSession:
+    """A child session (same cluster and checkpoint folder, its own SQL
+    settings) whose shuffle partitions are capped at the cluster's
+    parallelism.
+
+    Use it for streams of many small micro-batches: their stateful steps get
+    one state partition per core at most, which is all a small batch can
+    use, and the caller's session settings stay untouched.  The count is
+    fixed in the query's checkpoint at its first start.  The query handle
+    also keeps the progress of up to ``keep_progress`` micro-batches, so a
+    run's metrics rows cover all of its batches.
+    """
+    child = spark.newSession()
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    child.conf.set("spark.sql.shuffle.partitions", str(max(1, min(current, cores))))
+    child.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(keep_progress))
+    return child
