@@ -131,3 +131,17 @@ def test_history_merge_closes_versions_across_batches(spark, workdir):
         "name", "surname", "age", "valid_from", "valid_to", "is_current").collect())
     assert got == want
     assert ("ada", "s", 35, t + 2 * h, t + 4 * h, False) in got
+
+
+def test_small_batch_session_leaves_caller_settings(spark):
+    from rivulet.streaming.runner import small_batch_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "500")
+    try:
+        child = small_batch_session(spark)
+        assert int(child.conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
+        assert child.conf.get("spark.sql.streaming.numRecentProgressUpdates") == "10000"
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
