@@ -376,3 +376,36 @@ SELECT query_name, date_trunc('hour', event_time) AS hour, count(*) AS batches,
                 THEN (progress_json::JSON->>'$.processedRowsPerSecond')::DOUBLE END) AS avg_rows_per_second
 FROM (SELECT DISTINCT * FROM query_events) WHERE event = 'progress' GROUP BY ALL
 """
+
+_STATE_SUM = "list_sum(CAST(json_extract(j, '$.stateOperators[*].{f}') AS BIGINT[]))"
+_HAS_STATE = "coalesce(json_array_length(j, '$.stateOperators'), 0) > 0"
+
+QUERY_METRICS_TABLE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM query_events),
+p AS (SELECT *, CASE WHEN event = 'progress' AND json_valid(progress_json) AND json_type(progress_json) = 'OBJECT'
+                     THEN progress_json::JSON END AS j FROM d)
+SELECT event, query_id, run_id, query_name, event_time, batch_id, exception,
+       coalesce((j->>'$.numInputRows')::BIGINT, num_input_rows) AS num_input_rows,
+       (j->>'$.processedRowsPerSecond')::DOUBLE AS processed_rows_per_second,
+       (j->>'$.durationMs.triggerExecution')::BIGINT AS trigger_ms,
+       CAST((j->>'$.eventTime.watermark')::TIMESTAMPTZ AS TIMESTAMPTZ) AS watermark,
+       CASE WHEN {_HAS_STATE} THEN {_STATE_SUM.format(f='numRowsDroppedByWatermark')} END AS dropped_by_watermark,
+       CASE WHEN event = 'progress' THEN j IS NOT NULL END AS parse_ok
+FROM p
+"""
+
+WATERMARK_DROPS_SQL = f"""
+SELECT query_id, CAST(event_time AS DATE) AS day, count(*) AS batches,
+       CAST(sum({_STATE_SUM.format(f='numRowsDroppedByWatermark')}) AS BIGINT) AS dropped,
+       max((j->>'$.eventTime.watermark')::TIMESTAMPTZ) AS last_watermark
+FROM {_PARSED} WHERE {_HAS_STATE} GROUP BY ALL
+"""
+
+STATE_GROWTH_SQL = f"""
+WITH e AS (SELECT query_id, event_time, batch_id, {_STATE_SUM.format(f='numRowsTotal')} AS state_rows,
+                  {_STATE_SUM.format(f='memoryUsedBytes')} AS memory
+           FROM {_PARSED} WHERE {_HAS_STATE})
+SELECT query_id, arg_min(state_rows, (event_time, batch_id, state_rows)) AS first_state_rows,
+       arg_max(state_rows, (event_time, batch_id, state_rows)) AS last_state_rows, max(memory) AS peak_memory
+FROM e GROUP BY query_id
+"""

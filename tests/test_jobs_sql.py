@@ -42,6 +42,9 @@ CASES = [
     (metrics.anomaly_flags, metrics.ANOMALY_FLAGS_SQL),
     (metrics.duration_model, metrics.DURATION_MODEL_SQL),
     (metrics.hourly_throughput, metrics.HOURLY_THROUGHPUT_SQL),
+    (metrics.query_metrics_table, metrics.QUERY_METRICS_TABLE_SQL),
+    (metrics.watermark_drops, metrics.WATERMARK_DROPS_SQL),
+    (metrics.state_growth, metrics.STATE_GROWTH_SQL),
     (joins.people_alias_equality, joins.PEOPLE_ALIAS_EQUALITY_SQL),
     (joins.people_alias_interval, joins.PEOPLE_ALIAS_INTERVAL_SQL),
     (joins.pre_step_join, joins.PRE_STEP_JOIN_SQL),
