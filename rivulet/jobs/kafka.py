@@ -243,3 +243,11 @@ def payload_key_drift(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(kind("$.age") == "STRING").alias("age_as_text"),
         F.count_if(timestamp_field(v, "$.event_time").isNull()).alias("no_event_time"),
     )
+
+TOP_KEYS_PER_HOUR_SQL = """
+SELECT hour, rank, decode(key) AS key_text, records FROM (
+  SELECT hour, key, records, CAST(row_number() OVER (PARTITION BY hour ORDER BY records DESC, key) AS INTEGER) AS rank
+  FROM (SELECT date_trunc('hour', "timestamp") AS hour, key, count(*) AS records FROM kafka_records
+        WHERE key IS NOT NULL GROUP BY ALL))
+WHERE rank <= 3
+"""

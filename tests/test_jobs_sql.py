@@ -33,6 +33,7 @@ CASES = [
     (streams.age_history_stream, people.AGE_HISTORY_SQL),
     (kafka.partition_offset_gaps, kafka.PARTITION_OFFSET_GAPS_SQL),
     (kafka.topic_rate_per_minute, kafka.TOPIC_RATE_PER_MINUTE_SQL),
+    (kafka.top_keys_per_hour, kafka.TOP_KEYS_PER_HOUR_SQL),
     (metrics.dedup_events, metrics.DEDUP_EVENTS_SQL),
     (metrics.run_summary, metrics.RUN_SUMMARY_SQL),
     (metrics.failed_runs, metrics.FAILED_RUNS_SQL),
