@@ -9,9 +9,10 @@ from rivulet.functions.time import ntz_as_utc, utc_as_ntz
 from rivulet.jobs.tables import stream
 from rivulet.operators.joins import interval_join
 from rivulet.operators.steps import watermark, window_count
-from rivulet.streaming.runner import run_location, stream_to_folder
+from rivulet.streaming.runner import run_location, stream_job, stream_to_folder
 
 
+@stream_job
 def events_window_counts(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Events per type in 2-minute windows sliding by 1 minute, emitted in
     append mode behind a 10-minute watermark on ``ts`` (read as UTC).
@@ -33,6 +34,7 @@ def events_window_counts(spark: SparkSession, folder: str, run_id: str | None =
     )
 
 
+@stream_job
 def click_purchase_pairs(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Each click paired with the same user's purchases from 0 to 1 hour
     later, as a stream-stream interval join.

@@ -19,7 +19,7 @@ from rivulet.operators.joins import interval_join
 from rivulet.operators.repeats import mark_repeats
 from rivulet.sinks.writers import es_documents, kafka_messages
 from rivulet.sources.kafka import kafka_payload
-from rivulet.streaming.runner import run_location, stream_to_folder
+from rivulet.streaming.runner import run_location, stream_job, stream_to_folder
 
 MINUTE = 60
 HOUR = 3600
@@ -186,6 +186,7 @@ def people_documents(spark: SparkSession, folder: str) -> DataFrame:
     return es_documents(df, "spark", "people")
 
 
+@stream_job
 def ingestion_to_enriched(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Topic ``ingestion`` streamed, reduced to its payload string, and each
     row encoded as the keyless JSON message published to topic
@@ -201,6 +202,7 @@ def ingestion_to_enriched(spark: SparkSession, folder: str, run_id: str | None =
     return stream_to_folder(msgs, name, run_location(spark, name, run_id))
 
 
+@stream_job
 def ingestion_to_folder(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Topic ``ingestion`` streamed and its payload strings appended to a
     checkpointed folder, read back after the stream has caught up."""

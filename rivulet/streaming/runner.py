@@ -9,6 +9,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -111,21 +112,36 @@ def stream_to_folder(
     return read_output(df.sparkSession, out, format, df.schema if format != "parquet" else None, options)
 
 
-def small_batch_session(spark: SparkSession, keep_progress: int = 10000) -> SparkSession:
+def job_session(spark: SparkSession) -> SparkSession:
     """A child session (same cluster and checkpoint folder, its own SQL
     settings) whose shuffle partitions are capped at the cluster's
     parallelism.
 
-    Use it for streams of many small micro-batches: their stateful steps get
-    one state partition per core at most, which is all a small batch can
-    use, and the caller's session settings stay untouched.  The count is
-    fixed in the query's checkpoint at its first start.  The query handle
-    also keeps the progress of up to ``keep_progress`` micro-batches, so a
-    run's metrics rows cover all of its batches.
+    A stateful stream fixes its state partitions at the first start of its
+    checkpoint; more state partitions than cores only adds state stores to
+    commit in every micro-batch.  The caller's session is left untouched.
     """
     child = spark.newSession()
     current = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
     child.conf.set("spark.sql.shuffle.partitions", str(max(1, min(current, cores))))
+    return child
+
+
+def stream_job(fn):
+    """Run a job whose first argument is the session in ``job_session``."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        return fn(job_session(spark), *args, **kwargs)
+
+    return run
+
+
+def small_batch_session(spark: SparkSession, keep_progress: int = 10000) -> SparkSession:
+    """``job_session`` for streams of many small micro-batches: the query
+    handle also keeps the progress of up to ``keep_progress`` micro-batches,
+    so a run's metrics rows cover all of its batches."""
+    child = job_session(spark)
     child.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(keep_progress))
     return child
