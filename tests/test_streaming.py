@@ -139,6 +139,9 @@ def test_small_batch_session_leaves_caller_settings(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "500")
     try:
+        from rivulet.streaming.runner import job_session
+
+        assert int(job_session(spark).conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
         child = small_batch_session(spark)
         assert int(child.conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
         assert child.conf.get("spark.sql.streaming.numRecentProgressUpdates") == "10000"
