@@ -285,19 +285,29 @@ def file_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def late_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Per UTC landing day: rows, rows landing over 15 minutes after their
-    event time, and mean and maximum lag in seconds."""
-    df = people(spark, folder).filter(F.col("process_time").isNotNull())
-    lag = seconds_between("landed_at", "process_time")
+def landing_lag(df: DataFrame, time: str, late_seconds: int = 900) -> DataFrame:
+    """Per UTC landing day: rows with an event time, rows landing more than
+    ``late_seconds`` after it, and mean and maximum lag in seconds."""
+    df = df.filter(F.col(time).isNotNull())
+    lag = seconds_between("landed_at", time)
     return df.groupBy(utc_date("landed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(lag > 900).alias("late"),
+        F.count_if(lag > late_seconds).alias("late"),
         F.avg(lag).alias("avg_lag_s"),
         F.max(lag).alias("max_lag_s"),
     )
 
 
+def late_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing lag of the people feed per landing day."""
+    return landing_lag(people(spark, folder), "process_time")
+
+
+def alias_late_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing lag of the alias feed per landing day."""
+    return landing_lag(table(spark, folder, "alias_feed"), "spark_process_time")
+
+
 def top_names_per_hour(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """The ``k`` most frequent raw names per hour (ties: smaller name first).
     Ranking runs over per-(hour, name) counts, not over rows."""
@@ -495,3 +505,11 @@ SELECT name, upper(trim(name, ' ')) AS name_key, CAST(process_time AS DATE) AS d
        unnest(string_split(surname, '-')) AS surname_part
 FROM people_feed WHERE surname IS NOT NULL
 """
+
+ALIAS_LATE_ARRIVAL_LAG_SQL = """
+SELECT CAST(landed_at AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(spark_process_time) > 900000000) AS late,
+       avg((epoch_us(landed_at) - epoch_us(spark_process_time)) / 1e6) AS avg_lag_s,
+       max((epoch_us(landed_at) - epoch_us(spark_process_time)) / 1e6) AS max_lag_s
+FROM alias_feed WHERE spark_process_time IS NOT NULL GROUP BY 1
+"""

@@ -26,6 +26,7 @@ CASES = [
     (people.first_delivery_of_records, people.FIRST_DELIVERY_OF_RECORDS_SQL),
     (people.file_audit, people.FILE_AUDIT_SQL),
     (people.late_arrival_lag, people.LATE_ARRIVAL_LAG_SQL),
+    (people.alias_late_arrival_lag, people.ALIAS_LATE_ARRIVAL_LAG_SQL),
     (people.top_names_per_hour, people.TOP_NAMES_PER_HOUR_SQL),
     (people.latest_people, people.LATEST_BY_PERSON_SQL),
     (streams.latest_by_person_upsert, people.LATEST_BY_PERSON_SQL),
