@@ -10,6 +10,7 @@ from rivulet.operators.steps import apply_steps
 from rivulet.sources.files import file_stream
 from rivulet.streaming.runner import stream_to_folder
 
+# Person rows made up for the test (not real persons).
 SCHEMA = "name string, surname string, age int"
 ROWS = "ada,stone,30\nadam,reed,x\nbob,hill,25\n,ford,41\nbob,hill,25\n Bea ,lake,17\n"
 

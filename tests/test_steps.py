@@ -8,6 +8,7 @@ from rivulet.operators.steps import STEPS, add_columns, apply_steps, filter_all,
 from rivulet.sources.files import file_stream, merged_options, parse_schema
 from rivulet.streaming.runner import stream_to_folder
 
+# People rows made up for the test (not real persons).
 PEOPLE_CSV = "ada,stone,30\nadam,reed,x\nbob,hill,25\n,ford,41\n"
 PEOPLE_SCHEMA = "name string, surname string, age int"
 
