@@ -1,11 +1,13 @@
 """Connected components of an undirected graph given as an edge table.
 
-Min-label propagation: every node starts with its own label and repeatedly
-takes the smallest label among itself and its neighbours, until no label
-changes.  Each round is a join and an aggregation over edges; the label
-table is checkpointed every round (to ``spark.checkpoint.dir``) so the plan
-stays short however many rounds the graph's diameter needs, and a lost
-executor recomputes at most one round.
+Every round rewires the edges towards smaller nodes: first each node links
+its larger neighbours to the smallest node it sees, then its smaller ones.
+Paths shorten geometrically, so the number of rounds grows with the logarithm
+of the longest chain, not with its length.  A round is two aggregations and
+two joins, never a list of one node's neighbours, so a node with many edges
+is split like any other skewed join key.  The edges are checkpointed every
+round (to ``spark.checkpoint.dir``), which keeps the plan short and leaves a
+lost executor at most one round to repeat.
 """
 
 from __future__ import annotations
@@ -14,26 +16,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
+def _link_larger(links: DataFrame) -> DataFrame:
+    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _link_smaller(links: DataFrame) -> DataFrame:
+    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    moved = links.join(least, "a").filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.union(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def component_labels(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``node, cluster``: each node that an edge joins to another node, with
+    the smallest node of its component.  Edges with a NULL end are ignored."""
+    a, b = F.col(src), F.col(dst)
+    links = (edges.filter(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+             .distinct().checkpoint())
+    seen = None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if state == seen:
+            break
+        seen = state
+        links = _link_smaller(_link_larger(links)).checkpoint()
+    roots = links.select(F.col("b").alias("node")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("cluster")).union(
+        roots.select("node", F.col("node").alias("cluster")))
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``node, cluster, size``: each node on an edge, the smallest node of
-    its component and the component's node count."""
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
-    both = e.union(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
+    its component and the component's node count.  A node whose only edges
+    lead to itself is its own component."""
+    edges = edges.select(src, dst).checkpoint()
     nodes = edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
-    labels = nodes.withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        nbr = both.join(labels, both["b"] == labels["node"]).groupBy(F.col("a").alias("n")).agg(
-            F.min("label").alias("nl"))
-        new = labels.join(nbr, labels["node"] == nbr["n"], "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("changed"))
-        new = new.checkpoint()
-        if new.filter("changed").limit(1).count() == 0:
-            labels = new.drop("changed")
-            break
-        labels = new.drop("changed")
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy(F.col("label").alias("cl")).agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, labels["label"] == sizes["cl"]).select(
-        "node", F.col("label").alias("cluster"), "size")
+    labels = nodes.join(component_labels(edges, src, dst), "node", "left").select(
+        "node", F.coalesce("cluster", "node").alias("cluster"))
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "cluster").select("node", "cluster", "size")
