@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.rows import documents, stored, with_position
-from rivulet.llm.tokens import encoder, tokenizer_file
+from rivulet.llm.tokens import encoder, portions, tokenizer_file
 
 
 class Plan:
@@ -132,7 +132,7 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, keep_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(tokenizer)
-        for batch in batches:
+        for batch in portions(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 ids = tokens.ids(text) + struct.pack("<I", end_id)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.llm.rows import documents
-from rivulet.llm.tokens import encoder, tokenizer_file
+from rivulet.llm.tokens import encoder, portions, tokenizer_file
 from rivulet.streaming.runner import run_location
 
 HAS_ID, WIDE = 1, 2
@@ -88,7 +88,7 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int, file_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(tokenizer)
-        for batch in batches:
+        for batch in portions(batches):
             framed = [frame(i, np.frombuffer(tokens.ids(text) + struct.pack("<I", end_id), "<u4"))
                       for i, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())]
             yield pa.RecordBatch.from_arrays([pa.array(framed, pa.binary())], ["record"])

@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Unicode's white space, as the tokenizers' split patterns understand it.
@@ -18,8 +20,8 @@ SPACE = "\t-\r \x85\xa0  -     　"
 #: these borders, so the ids of a text are those of its pieces in order.
 PIECES = re.compile(rf"[{SPACE}]*(?:[^\W_]+|[^{SPACE}]+)|[{SPACE}]+")
 
-#: Pieces remembered per Python worker (some 250 bytes each), and the longest.
-REMEMBERED, LONGEST = 1_000_000, 64
+#: Pieces remembered per Python worker (some 200 bytes each), and the longest.
+REMEMBERED, LONGEST = 500_000, 64
 
 
 class Encoder:
@@ -43,16 +45,22 @@ class Encoder:
         if self.composes:
             text = unicodedata.normalize("NFC", text)  # accents must not be cut from their letters
         pieces = PIECES.findall(text)
-        try:
-            return b"".join([self.known[p] for p in pieces])
-        except KeyError:
-            new = list({p for p in pieces if p not in self.known})
-        found = {p: np.array(e.ids, "<u4").tobytes()
-                 for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        out = b"".join([found.get(p) or self.known.get(p, b"") for p in pieces])
-        if len(self.known) < REMEMBERED:
-            self.known.update((p, i) for p, i in found.items() if len(p) <= LONGEST)
-        return out
+        ids = list(map(self.known.get, pieces))
+        new = [i for i, known in enumerate(ids) if known is None]
+        if new:
+            encoded = self.tokenizer.encode_batch_fast([pieces[i] for i in new], add_special_tokens=False)
+            for i, e in zip(new, encoded):
+                ids[i] = np.array(e.ids, "<u4").tobytes()
+                if len(self.known) < REMEMBERED and len(pieces[i]) <= LONGEST:
+                    self.known[pieces[i]] = ids[i]
+        return b"".join(ids)
+
+
+def portions(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in portions of few rows, so that little is held in Python at once."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
 
 
 @lru_cache(maxsize=2)
