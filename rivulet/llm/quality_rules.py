@@ -106,19 +106,23 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     a list.  Every row is judged by itself, so repeated rows fare alike.
     """
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
-    measured = docs.select(F.struct("*").alias("doc"), lang.alias("lang"), measures(F.col("text")).alias("measured"))
-
-    def broken(rule: Rule) -> Column:
-        under = F.col(f"measured.{rule.under}")
-        bad = (under >= rule.least) & ~F.try_divide(F.col(f"measured.{rule.over}"), under).between(rule.low, rule.high)
-        if rule.over == "n_stop_words":
-            bad &= F.coalesce(F.col("lang").isin(list(STOP_WORDS)), F.lit(True))
-        return F.when(bad, rule.name)
-
-    base_failed = (F.col("measured.n_words") < 10) | (100 * F.col("measured.n_repeat_words") > 20 * F.col("measured.n_words"))
-    judged = measured.select("doc", "measured", base_failed.alias("base_failed"),
-                             F.array_compact(F.array(*[broken(r) for r in rules])).alias("broken"))
-    return judged.withColumn("kept", ~F.col("base_failed") & (F.size("broken") == 0))
+
+    def verdict(measured: Column) -> Column:
+        def broken(rule: Rule) -> Column:
+            under = measured[rule.under]
+            bad = (under >= rule.least) & ~F.try_divide(measured[rule.over], under).between(rule.low, rule.high)
+            if rule.over == "n_stop_words":
+                bad &= F.coalesce(lang.isin(list(STOP_WORDS)), F.lit(True))
+            return F.when(bad, rule.name)
+
+        failed = (measured["n_words"] < 10) | (100 * measured["n_repeat_words"] > 20 * measured["n_words"])
+        names = F.array_compact(F.array(*[broken(r) for r in rules]))
+        return F.struct(measured.alias("measured"), failed.alias("base_failed"), names.alias("broken"),
+                        (~failed & (F.size(names) == 0)).alias("kept"))
+
+    # One expression holds all of a text's work, so that a filter on the verdict does it once.
+    judged = docs.select(F.struct("*").alias("doc"), _let(measures(F.col("text")), verdict).alias("verdict"))
+    return judged.select("doc", "verdict.*")
 
 
 def passing(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
