@@ -160,6 +160,8 @@ def sanitised(docs: DataFrame, threshold: float = 0.9, contexts: int = 3) -> Dat
 
     @F.udf("string")
     def clean(text, spans):
+        if text is None or not spans:
+            return text
         parts, at = [], 0
         for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
             if start >= at:
@@ -170,8 +172,7 @@ def sanitised(docs: DataFrame, threshold: float = 0.9, contexts: int = 3) -> Dat
     spans = find_disclosures(docs, threshold, contexts).filter("size(spans) > 0").groupBy("row_key").agg(
         F.first("spans").alias("spans"))
     joined = docs.select(F.struct("*").alias("doc"), row_key().alias("row_key")).join(spans, "row_key", "left")
-    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(clean("doc.text", "spans"))
-    return joined.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    return joined.select(F.col("doc").withField("text", clean("doc.text", "spans")).alias("doc")).select("doc.*")
 
 
 def document_disclosures(spark: SparkSession, folder: str) -> DataFrame:
