@@ -35,9 +35,16 @@ def iso_millis(c: str | Column) -> Column:
 
 
 def parse_json_object(text: str | Column) -> Column:
-    """VARIANT of ``text`` when it is a complete JSON object, else NULL."""
-    v = F.try_parse_json(_col(text))
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """VARIANT of ``text`` when it is one JSON object and nothing else, else NULL.
+
+    The parser stops after the first value.  What follows it shows when the text
+    is put inside an array and inside an object: no ending fits both but none.
+    """
+    text = _col(text)
+    v = F.try_parse_json(text)
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(F.schema_of_variant(v).startswith("OBJECT") & alone, v)
 
 
 def field(v: Column, path: str, type_: str) -> Column:
@@ -54,6 +61,8 @@ def integer_field(v: Column, path: str) -> Column:
 
 
 def timestamp_field(v: Column, path: str) -> Column:
-    """TIMESTAMP from an ISO-8601 string field, NULL when absent or unparsable."""
-    text = F.try_variant_get(v, path, "string")
-    return F.try_to_timestamp(text)
+    """TIMESTAMP from a JSON string holding an ISO-8601 date and time; NULL when
+    absent, unparsable or a value of another kind."""
+    raw = F.variant_get(v, path, "variant")
+    text = F.when(F.schema_of_variant(raw) == "STRING", F.try_variant_get(raw, "$", "string"))
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), F.try_to_timestamp(text))

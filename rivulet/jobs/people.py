@@ -212,10 +212,11 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """
     df = people(spark, folder)
     text_cols = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
+    time_cols = {f.name for f in df.schema.fields if f.dataType.typeName() == "timestamp"}
     cells = df.select(F.explode(F.array(*[
         F.struct(
             F.lit(c).alias("column_name"),
-            F.col(c).cast("string").alias("v"),
+            (F.unix_micros(c) if c in time_cols else F.col(c)).cast("string").alias("v"),
             (F.char_length(c) if c in text_cols else F.lit(None).cast("int")).alias("chars"),
         )
         for c in df.columns

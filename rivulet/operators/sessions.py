@@ -27,7 +27,8 @@ def sessions(
     ``session_end`` (last time plus the gap) and ``rows``.  Two consecutive
     times of a key share a session when the later is less than the gap after
     the earlier.  Rows with a NULL time are ignored."""
-    gap = f"{gap_seconds} seconds"
+    # Spark joins windows that touch; a gap one microsecond short keeps them apart.
+    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
     rows = df.filter(F.col(time).isNotNull())
     bucket = F.floor(F.unix_seconds(F.col(time)) / bucket_seconds)
     partial = (
@@ -44,6 +45,6 @@ def sessions(
     return merged.select(
         *keys,
         F.col("s.start").alias("session_start"),
-        F.col("s.end").alias("session_end"),
+        F.timestamp_micros(F.unix_micros("s.end") + 1).alias("session_end"),
         "rows",
     )

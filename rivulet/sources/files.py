@@ -65,12 +65,11 @@ def file_stream(
 def table_stream(spark: SparkSession, folder: str, table: str, **options: Any) -> DataFrame:
     """Stream one Parquet table stored as ``<folder>/<table>.parquet``.
 
-    A file stream must watch a directory, so this watches the folder and
-    admits only that table's file; its schema is taken from the file.
+    The table may be one file or a folder of part files; its schema is taken
+    from what is there.
     """
     schema = spark.read.parquet(f"{folder}/{table}.parquet").schema
-    opts = {"pathGlobFilter": f"{table}.parquet", **options}
-    return file_stream(spark, folder, "parquet", schema, opts)
+    return file_stream(spark, f"{folder}/{table}.parquet*", "parquet", schema, options)
 
 
 def read_source(spark: SparkSession, source: Mapping[str, Any]) -> DataFrame:

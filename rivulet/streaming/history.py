@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rivulet.operators.history import change_history
 from rivulet.streaming.upsert import DEFAULT_BUCKETS, _bucket, merge_buckets, read_current
@@ -33,6 +34,8 @@ def history_batch(batch: DataFrame, batch_id: int, location: str, keys: Sequence
     merge_buckets(batch.select(*cols), batch_id, rows_path, keys, add_rows, buckets)
     touched = batch.select(_bucket(keys, buckets).alias("bucket")).distinct()
     log = read_current(spark, rows_path)
+    if log is None:  # no rows yet
+        return
     log = log.withColumn("bucket", _bucket(keys, buckets)).join(F.broadcast(touched), "bucket")
 
     def rebuild(prev, fresh):
@@ -48,5 +51,5 @@ def history_writer(df: DataFrame, location: str, keys: Sequence[str], order: Seq
         lambda b, i: history_batch(b, i, location, keys, order, value, buckets))
 
 
-def read_history(spark: SparkSession, location: str) -> DataFrame | None:
-    return read_current(spark, f"{location}/history")
+def read_history(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame | None:
+    return read_current(spark, f"{location}/history", schema)

@@ -2,10 +2,9 @@
 
 A run's start, the progress of each micro-batch and its termination become
 rows of one typed schema (event, ids, name, time, batch id, input rows,
-exception text, progress JSON).  They are taken from the query handle after
-the run (``recentProgress`` keeps the last
-``spark.sql.streaming.numRecentProgressUpdates`` batches), so no listener
-callback server is needed, and only the chosen query is recorded: the
+exception text, progress JSON).  They are read from the query's handle while
+it runs, so no listener callback server is needed, and only the chosen query is
+recorded: the
 metrics of other queries in the session, including the one writing the
 metrics, never mix in.  The rows are then written like any other data
 (``metrics_writer``), to files or, as keyless JSON, to a Kafka topic.
@@ -15,6 +14,9 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
+import threading
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -39,22 +41,69 @@ def _ts(text: str | None) -> _dt.datetime | None:
     return _dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
 
 
-def query_events(query: StreamingQuery, started_at: _dt.datetime | None = None) -> list[tuple]:
-    """Event rows of one query run: started, one per progress, and
-    terminated (once the query has stopped)."""
-    rows: list[tuple] = []
-    qid, rid, name = str(query.id), str(query.runId), query.name
-    progress = [json.loads(p.json) if hasattr(p, "json") else dict(p) for p in query.recentProgress]
-    first = _ts(progress[0]["timestamp"]) if progress else None
-    rows.append(("started", qid, rid, name, started_at or first, None, None, None, None))
-    for p in progress:
-        rows.append(("progress", qid, rid, name, _ts(p.get("timestamp")), p.get("batchId"),
-                     p.get("numInputRows"), None, json.dumps(p, indent=2)))
+class EventLog:
+    """The events of one running query: started, one per progress, and
+    terminated.
+
+    Spark keeps a query's last hundred progress reports only, so a thread reads
+    them while the query runs.  New event rows go to ``on_events`` at once.
+    ``finish`` waits for the last ones and raises if a report was missed or
+    ``on_events`` failed.
+    """
+
+    def __init__(self, query: StreamingQuery, on_events: Callable[[list[tuple]], None] | None = None,
+                 every_seconds: float = 0.2):
+        self.query, self.on_events, self.every_seconds = query, on_events, every_seconds
+        self.ids = (str(query.id), str(query.runId), query.name)
+        self.progress: list[dict] = []
+        self.rows: list[tuple] = []
+        self.error: Exception | None = None
+        self._add([("started", *self.ids, _dt.datetime.now(_dt.timezone.utc), None, None, None, None)])
+        self.thread = threading.Thread(target=self._follow, daemon=True)
+        self.thread.start()
+
+    def _add(self, rows: list[tuple]) -> None:
+        self.rows += rows
+        if rows and self.on_events:
+            try:
+                self.on_events(rows)
+            except Exception as e:
+                self.error = self.error or e
+
+    def _read(self) -> None:
+        reports = [json.loads(p.json) if hasattr(p, "json") else dict(p) for p in self.query.recentProgress]
+        last = (self.progress[-1]["batchId"], self.progress[-1]["timestamp"]) if self.progress else (-1, "")
+        new = [p for p in reports if (p["batchId"], p["timestamp"]) > last]
+        if new and self.progress and new[0]["batchId"] > last[0] + 1:
+            self.error = self.error or RuntimeError(f"no progress of batches {last[0] + 1} to {new[0]['batchId'] - 1} was seen")
+        self.progress += new
+        self._add([("progress", *self.ids, _ts(p.get("timestamp")), p.get("batchId"), p.get("numInputRows"), None,
+                    json.dumps(p, indent=2)) for p in new])
+
+    def _follow(self) -> None:
+        try:
+            while self.query.isActive:
+                self._read()
+                time.sleep(self.every_seconds)
+            self._read()
+            err = self.query.exception()
+            text = None if err is None else f"{type(err).__name__}: {err}"
+            self._add([("terminated", *self.ids, _dt.datetime.now(_dt.timezone.utc), None, None, text, None)])
+        except Exception as e:
+            self.error = self.error or e
+
+    def finish(self) -> None:
+        self.thread.join()
+        if self.error:
+            raise self.error
+
+
+def query_events(query: StreamingQuery) -> list[tuple]:
+    """Event rows so far of a query started by ``run_query``; all of them once
+    it has stopped."""
     if not query.isActive:
-        err = query.exception()
-        text = None if err is None else f"{type(err).__name__}: {err}"
-        rows.append(("terminated", qid, rid, name, _dt.datetime.now(_dt.timezone.utc), None, None, text, None))
-    return rows
+        query.event_log.finish()
+    return list(query.event_log.rows)
 
 
 def metrics_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -89,10 +138,3 @@ def write_metrics(df: DataFrame, targets) -> None:
         else:
             opts = merged_options(t.get("options"))
             kafka_messages(df).write.format("kafka").options(**opts).option("topic", t["topic"]).save()
-
-
-def record_metrics(spark: SparkSession, query: StreamingQuery, targets) -> DataFrame:
-    """Write the events of one query run to ``targets`` and return them."""
-    df = metrics_frame(spark, query_events(query))
-    write_metrics(df, targets)
-    return df

@@ -9,15 +9,16 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
-import functools
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rivulet.streaming.metrics import EventLog
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder from ``spark.checkpoint.dir``.
@@ -70,14 +71,18 @@ def run_query(
     checkpoint: str,
     trigger: Mapping[str, Any] | None = None,
     wait: bool = True,
+    on_events: Callable[[list[tuple]], None] | None = None,
 ) -> StreamingQuery:
     """Start a named, checkpointed query.  With ``wait`` it blocks until the
     query stops (an ``availableNow`` run stops by itself) and re-raises a
-    failure."""
+    failure.  The query's events are recorded while it runs and given to
+    ``on_events`` as they come (see ``streaming.metrics.EventLog``)."""
     writer = apply_trigger(writer.queryName(name).option("checkpointLocation", checkpoint), trigger)
     query = writer.start()
+    query.event_log = EventLog(query, on_events)
     if wait:
         query.awaitTermination()
+        query.event_log.finish()
         err = query.exception()
         if err is not None:
             raise RuntimeError(f"streaming query {name!r} failed: {err}")
@@ -110,38 +115,3 @@ def stream_to_folder(
     run_query(file_writer(df, out, format, "append", options), name,
               f"{location}/checkpoint", trigger or {"availableNow": True})
     return read_output(df.sparkSession, out, format, df.schema if format != "parquet" else None, options)
-
-
-def job_session(spark: SparkSession) -> SparkSession:
-    """A child session (same cluster and checkpoint folder, its own SQL
-    settings) whose shuffle partitions are capped at the cluster's
-    parallelism.
-
-    A stateful stream fixes its state partitions at the first start of its
-    checkpoint; more state partitions than cores only adds state stores to
-    commit in every micro-batch.  The caller's session is left untouched.
-    """
-    child = spark.newSession()
-    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    child.conf.set("spark.sql.shuffle.partitions", str(max(1, min(current, cores))))
-    return child
-
-
-def stream_job(fn):
-    """Run a job whose first argument is the session in ``job_session``."""
-
-    @functools.wraps(fn)
-    def run(spark: SparkSession, *args, **kwargs):
-        return fn(job_session(spark), *args, **kwargs)
-
-    return run
-
-
-def small_batch_session(spark: SparkSession, keep_progress: int = 10000) -> SparkSession:
-    """``job_session`` for streams of many small micro-batches: the query
-    handle also keeps the progress of up to ``keep_progress`` micro-batches,
-    so a run's metrics rows cover all of its batches."""
-    child = job_session(spark)
-    child.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(keep_progress))
-    return child

@@ -85,3 +85,15 @@ def test_parse_json_object_and_typed_fields(spark):
     assert [r.ok for r in rows] == [True, True, True, True, False, False, False, False, False, False]
     assert [r.age for r in rows[:4]] == [41, None, None, None]
     assert rows[0].et == dt.datetime(2025, 3, 3, 1, 2, 3, 456000)
+
+
+def test_only_one_json_object_is_an_object(spark):
+    from rivulet.functions.json import parse_json_object, timestamp_field
+
+    # Deliberately corrupted texts made up for the test.
+    texts = ['{"a":1}', ' {"a":1} ', '{"a":1} trailing', '{"a":1}}', '{"a":1}]', '{"a":1},{"b":2}', '{"a":1},"b":2', "[1]", ""]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert [r.i for r in df.filter(parse_json_object("t").isNotNull()).orderBy("i").collect()] == [0, 1]
+    times = ['{"t":2025}', '{"t":"12:30"}', '{"t":"2025-03-03T10:00:00.000Z"}']
+    df = spark.createDataFrame([(t,) for t in times], "t string")
+    assert [r.v is None for r in df.select(timestamp_field(parse_json_object("t"), "$.t").alias("v")).collect()] == [True, True, False]

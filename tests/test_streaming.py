@@ -134,18 +134,32 @@ def test_history_merge_closes_versions_across_batches(spark, workdir):
     assert ("ada", "s", 35, t + 2 * h, t + 4 * h, False) in got
 
 
-def test_small_batch_session_leaves_caller_settings(spark):
-    from rivulet.streaming.runner import small_batch_session
-
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "500")
-    try:
-        from rivulet.streaming.runner import job_session
-
-        assert int(job_session(spark).conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
-        child = small_batch_session(spark)
-        assert int(child.conf.get("spark.sql.shuffle.partitions")) == spark.sparkContext.defaultParallelism
-        assert child.conf.get("spark.sql.streaming.numRecentProgressUpdates") == "10000"
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+def test_every_batch_is_recorded_in_the_callers_session(spark, workdir):
+    for i in range(105):
+        spark.range(1).coalesce(1).write.mode("append").json(f"{workdir}/in")
+    src = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).json(f"{workdir}/in")
+    seen = []
+    q = run_query(file_writer(src, f"{workdir}/out"), "many", f"{workdir}/chk", {"availableNow": True}, on_events=seen.extend)
+    events = query_events(q)
+    assert [e[5] for e in events if e[0] == "progress"] == list(range(105)) and seen == events
+    assert events[0][0] == "started" and events[-1][0] == "terminated"
+
+
+def test_table_stored_as_a_folder_streams_like_a_file(spark, small, workdir):
+    from rivulet.jobs import events, streams
+
+    for table in ("events", "people_feed"):
+        spark.read.parquet(f"{small}/{table}.parquet").repartition(3).write.parquet(f"{workdir}/{table}.parquet")
+    for job in (events.events_window_counts, streams.latest_by_person_upsert):
+        assert sorted(map(str, job(spark, workdir).collect())) == sorted(map(str, job(spark, small).collect()))
+
+
+def test_nothing_qualifies(spark, small, workdir):
+    from rivulet.jobs import streams
+
+    spark.read.parquet(f"{small}/people_feed.parquet").limit(0).write.parquet(f"{workdir}/people_feed.parquet")
+    spark.read.parquet(f"{small}/kafka_records.parquet").limit(0).write.parquet(f"{workdir}/kafka_records.parquet")
+    for job in (streams.bad_rows_split, streams.kafka_quarantine_split, streams.latest_by_person_upsert,
+                streams.kafka_latest_upsert, streams.age_history_stream):
+        assert job(spark, workdir).columns == job(spark, small).columns
+        assert job(spark, workdir).count() == 0
