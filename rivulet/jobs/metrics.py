@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from rivulet.functions.json import field, json_message, parse_json_object
 from rivulet.functions.time import utc_date
 from rivulet.jobs.tables import table
+from rivulet.streaming.metrics import write_metrics
+from rivulet.streaming.runner import run_location
 
 # The phases of a micro-batch reported under durationMs, with output names.
 DURATION_PHASES = [
@@ -88,14 +90,25 @@ def metrics_table(df: DataFrame) -> DataFrame:
     )
 
 
-def query_metrics_table(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics_table(events(spark, folder))
+def query_metrics_table(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Typed metrics appended to a table, which is returned.  Runs with the
+    same ``run_id`` append to the same table."""
+    path = f"{run_location(spark, 'query_metrics_table', run_id)}/table"
+    write_metrics(metrics_table(events(spark, folder)), [{"type": "file", "format": "parquet", "path": path}])
+    return spark.read.parquet(path)
 
 
-def metrics_messages(spark: SparkSession, folder: str) -> DataFrame:
+def metrics_messages(spark: SparkSession, folder: str, kafka: dict | None = None) -> DataFrame:
     """Each listener event, duplicates included, as one keyless JSON message
-    of its non-NULL fields for a metrics topic."""
-    return events(spark, folder).select(json_message(*EVENT_COLUMNS).alias("message"))
+    of its non-NULL fields.  With the options of a Kafka cluster the messages
+    are published to its topic ``metrics``; they are also written to files,
+    one a line, and returned from there."""
+    log = events(spark, folder).select(*EVENT_COLUMNS)
+    if kafka:
+        write_metrics(log, [{"type": "kafka", "topic": "metrics", "options": kafka}])
+    path = f"{run_location(spark, 'query_metrics_topic')}/messages"
+    write_metrics(log.select(json_message(*EVENT_COLUMNS).alias("message")), [{"type": "file", "format": "text", "path": path}])
+    return spark.read.text(path).withColumnRenamed("value", "message")
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,14 +38,13 @@ def mark_repeats(
     span_us = span_seconds * 1_000_000
     bucket_us = bucket_seconds * 1_000_000
     t = F.unix_micros(F.col(time))
-    keys = [F.col(g) if isinstance(g, str) else g for g in group]
-    key_names = [f"__g{i}" for i in range(len(keys))]
-    base = df.select("*", *[k.alias(n) for k, n in zip(keys, key_names)],
-                     t.alias("__t"), F.floor(t / bucket_us).alias("__b"), F.lit(False).alias("__ghost"))
-    tail = base.filter(F.col("__t") >= (F.col("__b") + 1) * bucket_us - span_us)
-    ghosts = tail.withColumn("__b", F.col("__b") + 1).withColumn("__ghost", F.lit(True))
-    both = base.filter(F.col("__t").isNotNull()).unionByName(ghosts)
-    w = Window.partitionBy(*key_names, "__b").orderBy("__t").rangeBetween(-span_us, 0)
-    marked = both.withColumn(flag, F.min(order).over(w) < F.col(order)).filter(~F.col("__ghost"))
-    no_time = base.filter(F.col("__t").isNull()).withColumn(flag, F.lit(False))
-    return marked.unionByName(no_time).drop(*key_names, "__t", "__b", "__ghost")
+    bucket = F.floor(t / bucket_us)
+    near_end = t >= (bucket + 1) * bucket_us - span_us
+    copies = F.when(near_end, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    # Rows without a time need no frame; a hash deals them out.
+    anywhere = F.pmod(F.xxhash64(F.col(order)), F.lit(1024))
+    rows = df.select("*", t.alias("__t"), F.explode(copies).alias("__ghost")).withColumn(
+        "__b", F.coalesce(bucket + F.col("__ghost").cast("int"), anywhere))
+    w = Window.partitionBy(*group, "__b").orderBy("__t").rangeBetween(-span_us, 0)
+    repeat = F.when(F.col("__t").isNull(), False).otherwise(F.min(order).over(w) < F.col(order))
+    return rows.withColumn(flag, repeat).filter(~F.col("__ghost")).drop("__t", "__b", "__ghost")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rivulet.operators.history import change_history
-from rivulet.streaming.upsert import DEFAULT_BUCKETS, _bucket, merge_buckets, read_current
+from rivulet.streaming.upsert import DEFAULT_BUCKETS, _bucket, merge_buckets, read_current, remove_superseded, spread
 
 
 def history_batch(batch: DataFrame, batch_id: int, location: str, keys: Sequence[str],
@@ -29,7 +29,7 @@ def history_batch(batch: DataFrame, batch_id: int, location: str, keys: Sequence
 
     def add_rows(prev, fresh):
         new = fresh.select(*cols, "bucket")
-        return (new if prev is None else prev.unionByName(new)).repartition("bucket")
+        return spread(new if prev is None else prev.unionByName(new), cols, buckets).drop("_slice")
 
     merge_buckets(batch.select(*cols), batch_id, rows_path, keys, add_rows, buckets)
     touched = batch.select(_bucket(keys, buckets).alias("bucket")).distinct()
@@ -40,15 +40,22 @@ def history_batch(batch: DataFrame, batch_id: int, location: str, keys: Sequence
 
     def rebuild(prev, fresh):
         hist = change_history(log.drop("bucket"), keys, order, value)
-        return hist.withColumn("bucket", _bucket(keys, buckets)).repartition("bucket")
+        return spread(hist.withColumn("bucket", _bucket(keys, buckets)), hist.columns, buckets).drop("_slice")
 
     merge_buckets(batch.select(*keys), batch_id, hist_path, keys, rebuild, buckets)
 
 
 def history_writer(df: DataFrame, location: str, keys: Sequence[str], order: Sequence[str], value: str,
                    buckets: int = DEFAULT_BUCKETS):
-    return df.writeStream.outputMode("append").foreachBatch(
-        lambda b, i: history_batch(b, i, location, keys, order, value, buckets))
+    written = {"rows": set(), "history": set()}
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        history_batch(batch, batch_id, location, keys, order, value, buckets)
+        for table, batches in written.items():
+            batches.add(batch_id)
+            remove_superseded(batch.sparkSession, f"{location}/{table}", batch_id, batches)
+
+    return df.writeStream.outputMode("append").foreachBatch(merge)
 
 
 def read_history(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame | None:

@@ -163,3 +163,28 @@ def test_nothing_qualifies(spark, small, workdir):
                 streams.kafka_latest_upsert, streams.age_history_stream):
         assert job(spark, workdir).columns == job(spark, small).columns
         assert job(spark, workdir).count() == 0
+
+
+def test_upserting_stream_removes_versions_that_no_replay_needs(spark, workdir):
+    from rivulet.streaming.upsert import committed_versions, remove_superseded
+
+    table, written = os.path.join(workdir, "t"), set()
+    for i in range(4):
+        batch = spark.createDataFrame([("k", i), (f"only{i}", i)], "k string, v int")
+        upsert_batch(batch, i, table, ["k"], ["v"], buckets=1)
+        written.add(i)
+        remove_superseded(spark, table, i, written)
+    kept = {b for b, buckets in committed_versions(spark, table).items() if buckets}
+    assert kept == {2, 3}
+    expected = {"k": 3, "only0": 0, "only1": 1, "only2": 2, "only3": 3}
+    assert {r.k: r.v for r in read_current(spark, table).collect()} == expected
+    upsert_batch(batch, 3, table, ["k"], ["v"], buckets=1)
+    assert {r.k: r.v for r in read_current(spark, table).collect()} == expected
+
+
+def test_metrics_are_appended_to_a_table(spark, small):
+    from rivulet.jobs import metrics
+
+    once = metrics.query_metrics_table(spark, small, run_id="appended").count()
+    assert once == metrics.dedup_events(spark, small).count()
+    assert metrics.query_metrics_table(spark, small, run_id="appended").count() == 2 * once
