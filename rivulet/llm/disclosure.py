@@ -5,13 +5,15 @@ their form.  Removing them is not enough where the words around them, such as a
 name, point to the same person.  How strongly a term reveals an entity is
 estimated from the whole corpus as their pointwise mutual information, as a share
 of the information in the entity itself: 1 means that the term occurs only near
-it.  Terms over a threshold are reported like the entities they disclose.
+it.  Terms over a threshold are reported like the entities they disclose.  Copies
+of a text count once, so the estimate doesn't change with their number.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -72,10 +74,10 @@ def entities(text: str) -> list[Span]:
     return found
 
 
-def surroundings(text: str, found: list[Span]) -> Iterator[tuple[str, str, str, int, int]]:
-    """``entity, term, neighbours, start, end`` of the words near each entity,
-    leaving out words inside entities.  The neighbours are the words before and
-    after the term."""
+def surroundings(text: str, found: list[Span]) -> dict[tuple[str, str], set[tuple[int, int]]]:
+    """By ``entity, term``, where the words near each entity start and end,
+    leaving out words inside entities."""
+    near = defaultdict(set)
     blocked = sorted((a, b) for _, a, b in found)
     for kind, a, b in found:
         entity = f"{kind} {text[a:b].lower() if kind == 'email' else _digits(text[a:b]) if kind != 'ip' else text[a:b]}"
@@ -86,17 +88,17 @@ def surroundings(text: str, found: list[Span]) -> Iterator[tuple[str, str, str,
         after = [i for i, m in enumerate(words) if m.start() >= b][:NEAR]
         for i in before + after:
             m = words[i]
-            sides = [words[k][0].lower() if 0 <= k < len(words) else "" for k in (i - 1, i + 1)]
             if len(m[0]) > 2 and (m.start() > first or not first) and (m.end() < last or last == len(text)):
-                yield entity, m[0].lower(), " ".join(sides), m.start(), m.end()
+                near[entity, m[0].lower()].add(m.span())
+    return near
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """``doc_id, row_key, n_words, spans, near`` per row of ``docs``: the
+    """``doc_id, row_key, spans, near`` per row of ``docs``: the
     personal data found by form and the words near it."""
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    near = pa.struct([("entity", pa.string()), ("term", pa.string()), ("neighbours", pa.string()),
-                      ("start", pa.int32()), ("end", pa.int32())])
+    place = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+    near = pa.struct([("entity", pa.string()), ("term", pa.string()), ("places", pa.list_(place))])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,40 +106,49 @@ def scan(docs: DataFrame) -> DataFrame:
             for text in batch["text"].to_pylist():
                 found = entities(text or "")
                 spans.append([dict(zip(("kind", "start", "end"), s)) for s in found])
-                words.append([dict(zip(("entity", "term", "neighbours", "start", "end"), w))
-                              for w in surroundings(text or "", found)])
+                words.append([{"entity": e, "term": t, "places": [{"start": a, "end": b} for a, b in places]}
+                              for (e, t), places in surroundings(text or "", found).items()])
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["row_key"], pa.array(spans, pa.list_(span)), pa.array(words, pa.list_(near))],
                 ["doc_id", "row_key", "spans", "near"])
 
     return docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text").mapInArrow(find, (
         "doc_id long, row_key struct<id: long, text: long>, spans array<struct<kind string, start int, end int>>, "
-        "near array<struct<entity string, term string, neighbours string, start int, end int>>"))
+        "near array<struct<entity string, term string, places array<struct<start int, end int>>>>"))
 
 
-def disclosing_terms(docs: DataFrame, near: DataFrame, threshold: float, contexts: int) -> DataFrame:
+def word_counts(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``term, everywhere``: how often each word occurs in the distinct texts."""
+    copies = stored(found.groupBy(F.col("row_key.text").alias("copied")).agg(F.count(F.lit(1)).alias("copies")).filter(
+        "copies > 1"), "copied_texts")
+    words = F.explode(F.split(F.lower("text"), r"[^\p{L}]+"))
+    # Only copied texts are counted apart, so that their counts can be divided.
+    counts = docs.select("text", row_key()["text"].alias("copied")).join(copies, "copied", "left").select(
+        F.when(F.col("copies").isNotNull(), F.col("copied")).alias("copied"), F.coalesce("copies", F.lit(1)).alias("copies"),
+        words.alias("term")).filter("length(term) > 2").groupBy("copied", "copies", "term").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("term").agg(F.sum(F.expr("n div copies")).alias("everywhere"))
+
+
+def disclosing_terms(docs: DataFrame, found: DataFrame, threshold: float, texts: int) -> DataFrame:
     """``entity, term, disclosure`` of the terms that reveal an entity.
 
-    ``near`` has a row for each word near an entity.  A term must occur between
-    ``contexts`` different pairs of neighbours at least, and these must be a
-    tenth of its occurrences there: copies of one passage prove nothing.
+    ``found`` is the scan of ``docs``.  A term must occur near the entity in
+    ``texts`` different texts at least: copies of one text prove nothing.
     """
-    words = F.explode(F.split(F.lower("text"), r"[^\p{L}]+"))
-    corpus = stored(docs.select(words.alias("term")).filter("length(term) > 2").groupBy("term").agg(
-        F.count(F.lit(1)).alias("everywhere")), "term_counts")
+    corpus = stored(word_counts(docs, found), "term_counts")
     total = corpus.agg(F.sum("everywhere")).first()[0] or 1
-    pairs = near.groupBy("entity", "term", "neighbours").agg(F.count(F.lit(1)).alias("n")).groupBy("entity", "term").agg(
-        F.sum("n").alias("together"), F.count(F.lit(1)).alias("contexts"))
-    around = near.groupBy("entity").agg(F.count(F.lit(1)).alias("around"))
-    likely = pairs.filter((F.col("contexts") >= contexts) & (10 * F.col("contexts") >= F.col("together")))
+    near = found.select(F.col("row_key.text").alias("text"), F.explode("near").alias("near")).groupBy(
+        "near.entity", "near.term", "text").agg(F.max(F.size("near.places")).alias("n"))
+    pairs = near.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("texts"))
+    around = near.groupBy("entity").agg(F.sum("n").alias("around"))
     # information(term; entity) / information(entity), with both taken over word positions
     disclosure = 1 + F.ln(F.least(F.lit(1.0), F.col("together") / F.col("everywhere"))) / F.ln(
         F.greatest(F.lit(2.0), F.lit(float(total)) / F.col("around")))
-    return likely.join(around, "entity").join(corpus, "term").select("entity", "term", disclosure.alias("disclosure")).filter(
-        F.col("disclosure") >= threshold)
+    return pairs.filter(F.col("texts") >= texts).join(around, "entity").join(corpus, "term").select(
+        "entity", "term", disclosure.alias("disclosure")).filter(F.col("disclosure") >= threshold)
 
 
-def find_disclosures(docs: DataFrame, threshold: float = 0.9, contexts: int = 3) -> DataFrame:
+def find_disclosures(docs: DataFrame, threshold: float = 0.9, texts: int = 3) -> DataFrame:
     """``doc_id, row_key, spans`` per row of ``docs``: all that must go, as
     ``kind, start, end`` in characters from 0, the end exclusive, by kind
     (``KINDS``) and start.
@@ -146,15 +157,16 @@ def find_disclosures(docs: DataFrame, threshold: float = 0.9, contexts: int = 3)
     empty texts have no spans; rows equal in id and text have the same.
     """
     found = stored(scan(docs), "personal_data")
-    near = found.select("row_key", F.explode("near").alias("near")).select("row_key", "near.*")
-    terms = disclosing_terms(docs, near, threshold, contexts)
-    span = F.struct(F.lit("term").alias("kind"), "start", "end")
+    terms = disclosing_terms(docs, found, threshold, texts)
+    near = found.select("row_key", F.explode("near").alias("near")).select(
+        "row_key", "near.entity", "near.term", F.explode("near.places").alias("place"))
+    span = F.struct(F.lit("term").alias("kind"), "place.start", "place.end")
     extra = near.join(terms, ["entity", "term"]).groupBy("row_key").agg(F.sort_array(F.collect_set(span)).alias("terms"))
     return found.join(extra, "row_key", "left").select(
         "doc_id", "row_key", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms")).alias("spans"))
 
 
-def sanitised(docs: DataFrame, threshold: float = 0.9, contexts: int = 3) -> DataFrame:
+def sanitised(docs: DataFrame, threshold: float = 0.9, texts: int = 3) -> DataFrame:
     """``docs`` with personal data generalised to its kind, as in ``<email>``,
     and the terms that disclose it removed."""
 
@@ -169,7 +181,7 @@ def sanitised(docs: DataFrame, threshold: float = 0.9, contexts: int = 3) -> Dat
             at = max(at, end)
         return "".join(parts) + text[at:]
 
-    spans = find_disclosures(docs, threshold, contexts).filter("size(spans) > 0").groupBy("row_key").agg(
+    spans = find_disclosures(docs, threshold, texts).filter("size(spans) > 0").groupBy("row_key").agg(
         F.first("spans").alias("spans"))
     joined = docs.select(F.struct("*").alias("doc"), row_key().alias("row_key")).join(spans, "row_key", "left")
     return joined.select(F.col("doc").withField("text", clean("doc.text", "spans")).alias("doc")).select("doc.*")
