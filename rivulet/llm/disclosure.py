@@ -74,13 +74,19 @@ def entities(text: str) -> list[Span]:
     return found
 
 
-def surroundings(text: str, found: list[Span]) -> dict[tuple[str, str], set[tuple[int, int]]]:
-    """By ``entity, term``, where the words near each entity start and end,
-    leaving out words inside entities."""
+def entity_name(text: str, span: Span) -> str:
+    """The same for each way to write an entity."""
+    kind, a, b = span
+    return f"{kind} {text[a:b].lower() if kind == 'email' else _digits(text[a:b]) if kind != 'ip' else text[a:b]}"
+
+
+def surroundings(text: str, found: list[Span]) -> dict[tuple[str, str], set[int]]:
+    """By ``entity, term``, where the words near each entity start, leaving out
+    words inside entities."""
     near = defaultdict(set)
     blocked = sorted((a, b) for _, a, b in found)
-    for kind, a, b in found:
-        entity = f"{kind} {text[a:b].lower() if kind == 'email' else _digits(text[a:b]) if kind != 'ip' else text[a:b]}"
+    for span in found:
+        entity, (_, a, b) = entity_name(text, span), span
         first, last = max(0, a - REACH), min(len(text), b + REACH)
         inside = blocked[bisect_left(blocked, (first,)):bisect_left(blocked, (last,))]
         words = [m for m in WORD.finditer(text, first, last) if not any(m.start() < y and m.end() > x for x, y in inside)]
@@ -89,32 +95,46 @@ def surroundings(text: str, found: list[Span]) -> dict[tuple[str, str], set[tupl
         for i in before + after:
             m = words[i]
             if len(m[0]) > 2 and (m.start() > first or not first) and (m.end() < last or last == len(text)):
-                near[entity, m[0].lower()].add(m.span())
+                near[entity, m[0].lower()].add(m.start())
     return near
 
 
+def word_places(text: str) -> dict[str, list[tuple[int, int]]]:
+    """Where each word of a text stands, leaving out words inside entities."""
+    parts, at = [], 0
+    for _, a, b in sorted(entities(text), key=lambda s: s[1]):
+        if b > at:
+            parts += [text[at:a], "0" * (b - max(a, at))]
+            at = b
+    places = defaultdict(list)
+    for m in WORD.finditer("".join(parts) + text[at:]):
+        if len(m[0]) > 2:
+            places[m[0].lower()].append(m.span())
+    return places
+
+
 def scan(docs: DataFrame) -> DataFrame:
-    """``doc_id, row_key, spans, near`` per row of ``docs``: the
-    personal data found by form and the words near it."""
+    """``doc_id, row_key, spans, entities, near`` per row of ``docs``: the
+    personal data found by form, its names, and how often each word is near it."""
     span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-    place = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-    near = pa.struct([("entity", pa.string()), ("term", pa.string()), ("places", pa.list_(place))])
+    near = pa.struct([("entity", pa.string()), ("term", pa.string()), ("n", pa.int32())])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, words = [], []
+            spans, names, words = [], [], []
             for text in batch["text"].to_pylist():
                 found = entities(text or "")
                 spans.append([dict(zip(("kind", "start", "end"), s)) for s in found])
-                words.append([{"entity": e, "term": t, "places": [{"start": a, "end": b} for a, b in places]}
-                              for (e, t), places in surroundings(text or "", found).items()])
+                names.append(sorted({entity_name(text, s) for s in found}))
+                words.append([{"entity": e, "term": t, "n": len(starts)}
+                              for (e, t), starts in surroundings(text or "", found).items()])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["row_key"], pa.array(spans, pa.list_(span)), pa.array(words, pa.list_(near))],
-                ["doc_id", "row_key", "spans", "near"])
+                [batch["doc_id"], batch["row_key"], pa.array(spans, pa.list_(span)), pa.array(names, pa.list_(pa.string())),
+                 pa.array(words, pa.list_(near))], ["doc_id", "row_key", "spans", "entities", "near"])
 
     return docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), "text").mapInArrow(find, (
         "doc_id long, row_key struct<id: long, text: long>, spans array<struct<kind string, start int, end int>>, "
-        "near array<struct<entity string, term string, places array<struct<start int, end int>>>>"))
+        "entities array<string>, near array<struct<entity string, term string, n int>>"))
 
 
 def word_counts(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -138,7 +158,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, threshold: float, texts:
     corpus = stored(word_counts(docs, found), "term_counts")
     total = corpus.agg(F.sum("everywhere")).first()[0] or 1
     near = found.select(F.col("row_key.text").alias("text"), F.explode("near").alias("near")).groupBy(
-        "near.entity", "near.term", "text").agg(F.max(F.size("near.places")).alias("n"))
+        "near.entity", "near.term", "text").agg(F.max("near.n").alias("n"))
     pairs = near.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("texts"))
     around = near.groupBy("entity").agg(F.sum("n").alias("around"))
     # information(term; entity) / information(entity), with both taken over word positions
@@ -148,20 +168,41 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, threshold: float, texts:
         "entity", "term", disclosure.alias("disclosure")).filter(F.col("disclosure") >= threshold)
 
 
+def term_spans(docs: DataFrame, found: DataFrame, terms: DataFrame) -> DataFrame:
+    """``row_key, terms`` of the documents that hold an entity and, anywhere in
+    them, a term that discloses it."""
+    held = stored(found.select("row_key", F.explode("entities").alias("entity")).join(
+        terms, "entity", "left_semi").distinct(), "disclosed_entities")
+    span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, text in enumerate(batch["text"].to_pylist()):
+                words = word_places(text)
+                spans = [[{"kind": "term", "start": a, "end": b} for a, b in found] for found in words.values()]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["row_key"].take(pa.array([i] * len(words), pa.int32())), pa.array(words, pa.string()),
+                     pa.array(spans, pa.list_(span))], ["row_key", "term", "spans"])
+
+    words = docs.select(row_key().alias("row_key"), "text").join(held, "row_key", "left_semi").mapInArrow(
+        places, "row_key struct<id: long, text: long>, term string, spans array<struct<kind string, start int, end int>>")
+    return words.join(terms, "term").join(held, ["row_key", "entity"], "left_semi").groupBy("row_key").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("spans")))).alias("terms"))
+
+
 def find_disclosures(docs: DataFrame, threshold: float = 0.9, texts: int = 3) -> DataFrame:
     """``doc_id, row_key, spans`` per row of ``docs``: all that must go, as
     ``kind, start, end`` in characters from 0, the end exclusive, by kind
     (``KINDS``) and start.
 
-    Disclosing terms are reported where they stand near their entity.  NULL and
+    Disclosing terms are reported wherever they stand in a document that holds
+    their entity, near it or not.  Documents without the entity are not covered:
+    there the term has nothing to disclose, and may mean someone else.  NULL and
     empty texts have no spans; rows equal in id and text have the same.
     """
     found = stored(scan(docs), "personal_data")
-    terms = disclosing_terms(docs, found, threshold, texts)
-    near = found.select("row_key", F.explode("near").alias("near")).select(
-        "row_key", "near.entity", "near.term", F.explode("near.places").alias("place"))
-    span = F.struct(F.lit("term").alias("kind"), "place.start", "place.end")
-    extra = near.join(terms, ["entity", "term"]).groupBy("row_key").agg(F.sort_array(F.collect_set(span)).alias("terms"))
+    terms = stored(disclosing_terms(docs, found, threshold, texts), "disclosing_terms")
+    extra = term_spans(docs, found, terms)
     return found.join(extra, "row_key", "left").select(
         "doc_id", "row_key", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms")).alias("spans"))
 
