@@ -32,8 +32,8 @@ PATTERNS = (
 #: Weak candidates: user names or key ids, keys of mixed characters, and hosts.
 IDENTIFIER = re.compile(r"""(?:user(?:name)?|login|client_?id|access_?key(?:_?id)?|account)["']?\x20*[:=]\x20*["']?([\w.@-]{4,})""",
                         re.IGNORECASE | re.ASCII)
-SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
-ENDPOINT = re.compile(r"(?:[a-z][a-z0-9+]{1,15}://[^\s\"'<>]{4,}|\b(?:host|endpoint|server)[\"']?\x20*[:=]\x20*[\"']?[\w.:-]{4,})",
+SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+ENDPOINT = re.compile(r"(?:[a-z][a-z0-9+]{1,15}://[^\s\"'<>]{4,}|(?<![^\W_])(?:host|endpoint|server)[\"']?\x20*[:=]\x20*[\"']?[\w.:-]{4,})",
                       re.IGNORECASE | re.ASCII)
 
 #: Characters between two parts of one credential at most.
