@@ -3,16 +3,16 @@
 Strong patterns (assignments to secret names, access key ids, long hexadecimal
 strings) are reported wherever they stand.  Weaker candidates, a mixed string
 that could be a key or a host that could be where it is used, mean nothing
-alone: they are reported only if all complementary parts, an access identifier,
-a secret and an endpoint, occur within one scope.  Parts meet by an interval
-join on their offsets that asks only whether a partner exists, so a text full
-of candidates costs no more than its length.
+alone.  An access identifier and a secret within one scope make a credential, and
+an endpoint near both is reported as a further part of it.  Parts meet by an
+interval join on their offsets that asks only whether a partner exists, so a text
+full of candidates costs no more than its length.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -55,12 +55,16 @@ def _mixed(token: str) -> bool:
 
 
 def linked_spans(text: str, strong: list[Span], scope: int = SCOPE) -> list[Span]:
-    """The weak candidates that complete a credential: ``identifier``, ``key``
-    and ``endpoint`` spans with both complementary parts in ``scope``."""
-    endpoints = [("endpoint", m.start(), m.end()) for m in ENDPOINT.finditer(text)]
-    if not endpoints:
-        return []
+    """The weak candidates that belong to a credential: ``identifier`` and
+    ``key`` spans with the other in ``scope``, and ``endpoint`` spans with both.
+
+    One string is not both parts, as in ``access_key: <key>``, unless an endpoint
+    is in ``scope`` too.
+    """
     identifiers = [("identifier", m.start(), m.end()) for m in IDENTIFIER.finditer(text)]
+    if not identifiers and all(s[0] != "access" for s in strong):
+        return []
+    endpoints = [("endpoint", m.start(), m.end()) for m in ENDPOINT.finditer(text)]
     keys = [("key", m.start(), m.end()) for m in SECRET.finditer(text) if _mixed(m[0])]
     taken = sorted((a, b) for _, a, b in strong)
     reach = list(accumulate((b for _, b in taken), max))
@@ -70,24 +74,35 @@ def linked_spans(text: str, strong: list[Span], scope: int = SCOPE) -> list[Span
         "endpoint": endpoints,
     }
     starts = {part: sorted(s[1] for s in spans) for part, spans in parts.items()}
+    ends = {part: sorted(s[2] for s in spans) for part, spans in parts.items()}
 
     def meets(span: Span, part: str) -> bool:
         at = bisect_left(starts[part], span[1] - scope)
         return at < len(starts[part]) and starts[part][at] <= span[2] + scope
 
+    def meets_apart(span: Span, part: str) -> bool:
+        after, before = bisect_left(starts[part], span[2]), bisect_right(ends[part], span[1])
+        return (after < len(starts[part]) and starts[part][after] <= span[2] + scope
+                or before > 0 and ends[part][before - 1] >= span[1] - scope)
+
+    def belongs(span: Span) -> bool:
+        if span[0] == "endpoint":
+            return meets(span, "identifier") and meets(span, "key")
+        other = "key" if span[0] == "identifier" else "identifier"
+        return meets_apart(span, other) or meets(span, other) and meets(span, "endpoint")
+
     def reported(span: Span) -> bool:
         at = bisect_left(taken, (span[2],))
         return at > 0 and reach[at - 1] > span[1]
 
-    return [s for s in identifiers + keys + endpoints
-            if not reported(s) and all(meets(s, part) for part in parts if part != s[0])]
+    return [s for s in identifiers + keys + endpoints if not reported(s) and belongs(s)]
 
 
 def scan(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     """``doc_id, spans`` per row of ``docs``: an array of ``kind, start, end,
     linked``, in characters from 0, the end exclusive, by start.
 
-    ``linked`` marks weak candidates that complete a credential.  NULL and
+    ``linked`` marks weak candidates that belong to a credential.  NULL and
     empty texts have no spans; every row is scanned by itself.
     """
     kinds = [p[0] for p in PATTERNS] + ["identifier", "key", "endpoint"]
