@@ -8,9 +8,10 @@ equal placements, is joined back to the pieces.
 The counts are packed in two steps.  First Martello and Toth's dominance rules
 fix small sets of pieces that are at least as good a filling for a sequence as
 any other with the same largest piece: a piece that fills a sequence alone, one
-that nothing left fits beside, a pair that fills it, and the largest partner
-where no two pieces fit beside the first.  Each rule that fires shrinks the
-instance and lets others fire.  What no rule decides is placed by best fit, the
+that nothing left fits beside, a pair that fills it, the largest partner
+where no two pieces fit beside the first, and where two but not three do, the
+largest partner with the largest piece that fits beside both, if no other two
+are better.  Each rule that fires shrinks the instance and lets others fire.  What no rule decides is placed by best fit, the
 longest pieces first.
 """
 
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 import struct
 from bisect import bisect_left, bisect_right, insort
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import islice
 from zlib import crc32
@@ -62,7 +63,24 @@ class Plan:
     def _others(self, length: int) -> Iterator[int]:
         """Lengths of all pieces but one of ``length``, shortest first."""
         for n in self.lengths:
-            yield from [n] * min(2, self.left[n] - (n == length))
+            yield from [n] * min(3, self.left[n] - (n == length))
+
+    def _third(self, length: int, best: int) -> int | None:
+        """What to put beside a piece of ``length`` and its largest partner
+        ``best``, where at most two pieces fit beside the first: 0 for nothing,
+        None if another two may be better."""
+        room = self.capacity - length
+        others = [n for n in self._others(length) if n <= room]
+        at = others.index(best)
+        third = max((n for n in others[:at] + others[at + 1:] if n <= room - best), default=0)
+        longer = [n for n in others if n > third]
+        low, high = 0, len(longer) - 1
+        while low < high:
+            both = longer[low] + longer[high]
+            if best < both <= room:
+                return None
+            low, high = (low, high - 1) if both > room else (low + 1, high)
+        return third
 
     def _fix_dominant(self) -> bool:
         """Applies the dominance rules once to every length; whether any fired."""
@@ -79,15 +97,18 @@ class Plan:
                     self.sequences += count
                     continue
                 best = self.lengths[at]
-                if best != room and sum(islice(self._others(n), 2)) <= room and sum(1 for _ in islice(self._others(n), 2)) == 2:
-                    break  # two pieces fit beside it and may fill more than one
-                if best == n:
-                    count = self.left[n] // 2
-                    self._place(n, 2 * count, self.sequences, 0, each=2)
-                else:
-                    count = min(self.left[n], self.left[best])
-                    self._place(n, count, self.sequences, 0)
-                    self._place(best, count, self.sequences, n)
+                chosen, shortest = Counter([n, best]), list(islice(self._others(n), 3))
+                if best != room and len(shortest) > 1 and sum(shortest[:2]) <= room:
+                    if len(shortest) > 2 and sum(shortest) <= room:
+                        break  # three pieces fit beside it and may fill more than two
+                    third = self._third(n, best)
+                    if third is None:
+                        break
+                    chosen.update([third] if third else [])
+                count, offset = min(self.left[length] // each for length, each in chosen.items()), 0
+                for length, each in chosen.items():
+                    self._place(length, count * each, self.sequences, offset, each)
+                    offset += length * each
                 self.sequences += count
         return self.sequences > before
 

@@ -65,6 +65,10 @@ def test_plans_place_every_piece_once():
             assert [o for o, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= capacity
 
 
+def test_dominating_sets_of_three_save_a_sequence():
+    assert packing.Plan({5: 1, 7: 2, 9: 1, 16: 1, 19: 1}, 32).sequences == 2
+
+
 def test_packed_documents(odd_docs, no_docs):
     tokenizer = tokenizer_file(FILES[1])
     rows = packing.pack(odd_docs, tokenizer, end_id=2, capacity=64, keep_ids=True).collect()
