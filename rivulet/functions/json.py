@@ -2,12 +2,15 @@
 
 Encoding follows the Kafka sink of the pipeline: one JSON object per row,
 NULL fields omitted, timestamps as ISO-8601 UTC strings with milliseconds.
-Decoding goes through Spark's VARIANT type, which tells a JSON object apart
-from cut-off text, plain words or a bare scalar without a Python round trip.
+Decoding tells a JSON object apart from cut-off text, plain words, a bare scalar
+or an object followed by more text, in one pass and without leaving the JVM.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,17 +37,67 @@ def iso_millis(c: str | Column) -> Column:
     return F.date_format(utc_as_ntz(_col(c)), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
 
 
-def parse_json_object(text: str | Column) -> Column:
-    """VARIANT of ``text`` when it is one JSON object and nothing else, else NULL.
+# Strict JSON: no single quotes, no NaN or Infinity.
+JSON_READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
-    The parser stops after the first value.  What follows it shows when the text
-    is put inside an array and inside an object: no ending fits both but none.
+def _whole(text: Column, kind: str, end_of: Callable[[Column], Column]) -> Column:
+    """``text`` read as one JSON object of the type ``kind``, NULL if it is anything
+    else.
+
+    Spark's parser stops after the first value, whatever follows.  So the text
+    is read as the first element of an array whose second and last element is
+    a checksum of the text; more text in between, or an early end of the array,
+    would put something else there.
+    """
+    check = F.xxhash64(text)
+    read = F.from_json(F.concat(F.lit("["), text, F.lit(',{"end of text":'), check.cast("string"), F.lit("}]")),
+                       f"array<{kind}>", JSON_READ_OPTIONS)
+    # Inside a lambda the text is read once, however often the result is used.
+    return F.get(F.transform(F.array(read), lambda r: F.when(
+        (F.size(r) == 2) & (end_of(F.get(r, F.lit(1))) == check), F.get(r, F.lit(0)))), F.lit(0))
+
+
+def json_object(text: str | Column, fields: str = "") -> Column:
+    """The ``fields`` (DDL text) of ``text`` as a struct when it is one JSON object
+    and nothing else, else NULL.  A field that is absent, JSON null or not of its
+    type is NULL; of a repeated name the last value counts.  Fields of type VARIANT
+    keep any value that repeats no name itself."""
+    kind = f"struct<{fields}{', ' if fields else ''}`end of text`: bigint>"
+    return _whole(_col(text), kind, lambda last: last["end of text"])
+
+
+def json_fields(text: str | Column) -> Column:
+    """All fields of a JSON object as MAP<STRING, VARIANT>, one per name, else
+    NULL; also NULL if an object inside it repeats a name."""
+    read = _whole(_col(text), "map<string, variant>", lambda last: F.try_variant_get(last["end of text"], "$", "bigint"))
+    names = F.map_keys(read)
+    return F.map_from_entries(F.filter(F.map_entries(read), lambda e, i: F.array_position(names, e["key"]) == i + 1))
+
+
+def flat_message(text: str | Column, constants: Mapping[str, int | float | str | bool]) -> Column:
+    """A JSON object with the fields of ``text``, JSON nulls left out, and typed
+    ``constants`` in place of fields of their names.  Text that isn't one JSON
+    object becomes the single field ``value``; NULL gives none.
+
+    Where an object inside repeats a name, which VARIANT can't hold, the text is
+    kept as written and the constants follow it.
     """
     text = _col(text)
-    v = F.try_parse_json(text)
-    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
-    return F.when(F.schema_of_variant(v).startswith("OBJECT") & alone, v)
+    added = json.dumps(dict(constants))[1:-1]
+    kept = F.map_filter(json_fields(text), lambda name, value: ~name.isin(*constants) & value.isNotNull() & ~F.is_variant_null(value))
+    body = (F.when(kept.isNotNull(), F.to_json(kept))
+            .when(json_object(text).isNotNull(), F.trim(F.translate(text, "\t\r\n", "   ")))
+            .otherwise(F.to_json(F.struct(text.alias("value")))))
+    body = F.regexp_replace(F.coalesce(body, F.lit("{}")), r"\s*\}\z", "")
+    return F.concat(body, F.when(body.endswith("{"), "").otherwise(", "), F.lit(added + "}"))
+
+
+def parse_json_object(text: str | Column) -> Column:
+    """VARIANT of ``text`` when it is one JSON object and nothing else, else NULL.
+    VARIANT can't hold objects that repeat a name; ``json_object`` reads them."""
+    read = _whole(_col(text), "variant", lambda last: F.try_variant_get(last, "$['end of text']", "bigint"))
+    return F.when(F.ltrim(F.translate(_col(text), "\t\r\n", "   ")).startswith("{"), read)
 
 
 def field(v: Column, path: str, type_: str) -> Column:
@@ -60,9 +113,14 @@ def integer_field(v: Column, path: str) -> Column:
     return F.when(kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.try_variant_get(raw, "$", "int"))
 
 
+def iso_timestamp(text: Column) -> Column:
+    """TIMESTAMP from text holding an ISO-8601 date and time; NULL if it doesn't."""
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), F.try_to_timestamp(text))
+
+
 def timestamp_field(v: Column, path: str) -> Column:
     """TIMESTAMP from a JSON string holding an ISO-8601 date and time; NULL when
     absent, unparsable or a value of another kind."""
     raw = F.variant_get(v, path, "variant")
     text = F.when(F.schema_of_variant(raw) == "STRING", F.try_variant_get(raw, "$", "string"))
-    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), F.try_to_timestamp(text))
+    return iso_timestamp(text)

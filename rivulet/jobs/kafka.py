@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.json import field, integer_field, parse_json_object, timestamp_field
+from rivulet.functions.json import field, flat_message, integer_field, iso_timestamp, json_object
 from rivulet.functions.text import strict_int, utf8_text
 from rivulet.functions.time import seconds_between, utc_floor
 from rivulet.jobs.tables import stream, table
@@ -21,6 +21,10 @@ from rivulet.sinks.writers import es_documents, kafka_messages
 from rivulet.sources.kafka import kafka_payload
 from rivulet.streaming.runner import run_location, stream_to_folder
 
+# Fields of a person message; VARIANT where the kind of value matters.
+PERSON_FIELDS = ("name variant, surname string, age variant, event_time string, source string, "
+                 "tags array<string>, address struct<city: string>")
+
 MINUTE = 60
 HOUR = 3600
 
@@ -34,21 +38,20 @@ def parsed_payload(df: DataFrame) -> DataFrame:
     the person fields and ``name_is_text`` (the name is a JSON string); all
     parsed fields are NULL when ``ok`` is false.  The payload is parsed
     once."""
-    text = utf8_text("value")
-    df = df.withColumn("payload", text).withColumn("__v", parse_json_object("payload"))
-    v = F.col("__v")
+    df = df.withColumn("payload", utf8_text("value")).withColumn("__o", json_object("payload", PERSON_FIELDS))
+    o = F.col("__o")
     return df.select(
         "*",
-        v.isNotNull().alias("ok"),
-        field(v, "$.name", "string").alias("name"),
-        (F.schema_of_variant(F.variant_get(v, "$.name", "variant")) == "STRING").alias("name_is_text"),
-        field(v, "$.surname", "string").alias("surname"),
-        integer_field(v, "$.age").alias("age"),
-        timestamp_field(v, "$.event_time").alias("event_time"),
-        field(v, "$.source", "string").alias("source"),
-        field(v, "$.tags", "array<string>").alias("tags"),
-        field(v, "$.address.city", "string").alias("city"),
-    ).drop("__v")
+        o.isNotNull().alias("ok"),
+        field(o["name"], "$", "string").alias("name"),
+        (F.schema_of_variant(o["name"]) == "STRING").alias("name_is_text"),
+        o["surname"].alias("surname"),
+        integer_field(o["age"], "$").alias("age"),
+        iso_timestamp(o["event_time"]).alias("event_time"),
+        o["source"].alias("source"),
+        o["tags"].alias("tags"),
+        o["address"]["city"].alias("city"),
+    ).drop("__o")
 
 
 def value_decode(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +75,7 @@ def quarantine_reason(df: DataFrame) -> Column:
         F.when(F.col("value").isNull(), "null_value")
         .when(F.octet_length("value") == 0, "empty")
         .when(~F.is_valid_utf8(raw), "bad_utf8")
-        .when(parse_json_object(utf8_text("value")).isNull(), "not_json")
+        .when(json_object(utf8_text("value")).isNull(), "not_json")
     )
 
 
@@ -97,7 +100,8 @@ def payload_window_counts(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_free(spark: SparkSession, folder: str) -> DataFrame:
     """Records that do not repeat an earlier record of their partition: a
     repeat has a lower offset, equal key and value (NULL equal to NULL) and
-    a timestamp at most 60 seconds earlier.
+    a timestamp at most 60 seconds away, earlier or later, as create times may
+    run out of order.
 
     Repeats are found with a time-range window per (topic, partition, key,
     value) and hour, never by pairing records, so a message sent many times
@@ -201,6 +205,17 @@ def ingestion_to_enriched(spark: SparkSession, folder: str, run_id: str | None =
     return stream_to_folder(msgs, name, run_location(spark, name, run_id))
 
 
+def ingestion_flattened(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+    """Topic ``ingestion`` streamed and published to topic ``enriched`` with the
+    fields of each payload at top level, whatever they are called, and two typed
+    constants.  As in ``ingestion_to_enriched``, the messages land in a
+    checkpointed folder that is returned."""
+    name = "kafka_flatten_to_enriched"
+    src = stream(spark, folder, "kafka_records").filter(F.col("topic") == "ingestion")
+    msgs = src.select(flat_message(utf8_text("value"), {"dummyNum1": 1, "dummyNum2": 2}).alias("message"))
+    return stream_to_folder(msgs, name, run_location(spark, name, run_id))
+
+
 def ingestion_to_folder(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
     """Topic ``ingestion`` streamed and its payload strings appended to a
     checkpointed folder, read back after the stream has caught up."""
@@ -229,19 +244,14 @@ def payload_key_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic and UTC hour: JSON payloads, and how many use the wrong
     key spelling 'Name', lack a string name, carry age as text, or lack a
     parseable event_time - a schema-drift report for the producers."""
-    df = records(spark, folder).withColumn("__v", parse_json_object(utf8_text("value")))
-    df = df.filter(F.col("__v").isNotNull())
-    v = F.col("__v")
-
-    def kind(path: str):
-        return F.schema_of_variant(F.variant_get(v, path, "variant"))
-
+    o, text = F.col("__o"), utf8_text("value")
+    df = records(spark, folder).withColumn("__o", json_object(text, PERSON_FIELDS)).filter(o.isNotNull())
     return df.groupBy("topic", utc_floor("timestamp", HOUR).alias("hour")).agg(
         F.count(F.lit(1)).alias("payloads"),
-        F.count_if(F.variant_get(v, "$.Name", "variant").isNotNull()).alias("capitalized_name"),
-        F.count_if(F.coalesce(kind("$.name") != "STRING", F.lit(True))).alias("no_text_name"),
-        F.count_if(kind("$.age") == "STRING").alias("age_as_text"),
-        F.count_if(timestamp_field(v, "$.event_time").isNull()).alias("no_event_time"),
+        F.count_if(json_object(text, "Name variant")["Name"].isNotNull()).alias("capitalized_name"),
+        F.count_if(F.coalesce(F.schema_of_variant(o["name"]) != "STRING", F.lit(True))).alias("no_text_name"),
+        F.count_if(F.schema_of_variant(o["age"]) == "STRING").alias("age_as_text"),
+        F.count_if(iso_timestamp(o["event_time"]).isNull()).alias("no_event_time"),
     )
 
 TOP_KEYS_PER_HOUR_SQL = """

@@ -1,14 +1,14 @@
 """Repeats of a record within a time span, without pairing records.
 
 A record is a repeat when an earlier record (smaller order value) of its group
-has a time in ``[t - span, t]``.  That is the same as: the smallest order
-value among the group's records with a time in ``[t - span, t]`` is below the
-record's own, which a range-framed window computes in one pass over rows
-sorted by time, with a frame holding only the records of one span.
+has a time at most ``span`` away, before or after.  That is the same as: the
+smallest order value among the group's records with such a time is below the
+record's own, which a range-framed window computes in one pass over rows sorted
+by time, with a frame holding only the records of two spans.
 
 To keep a hot group out of a single task, the group is cut into time buckets
-and each record whose time lies within ``span`` of its bucket's end is also
-copied into the next bucket as a frame-only "ghost".  Every record's frame
+and each record whose time lies within ``span`` of an end of its bucket is also
+copied into the bucket next to it as a frame-only "ghost".  Every record's frame
 then lies inside its own bucket, so the result stays exact while each bucket
 is a separate window partition.
 """
@@ -39,12 +39,13 @@ def mark_repeats(
     bucket_us = bucket_seconds * 1_000_000
     t = F.unix_micros(F.col(time))
     bucket = F.floor(t / bucket_us)
-    near_end = t >= (bucket + 1) * bucket_us - span_us
-    copies = F.when(near_end, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    before = F.when(t - bucket * bucket_us <= span_us, -1)
+    after = F.when((bucket + 1) * bucket_us - t <= span_us, 1)
+    steps = F.array_compact(F.array(F.lit(0), before, after))
     # Rows without a time need no frame; a hash deals them out.
     anywhere = F.pmod(F.xxhash64(F.col(order)), F.lit(1024))
-    rows = df.select("*", t.alias("__t"), F.explode(copies).alias("__ghost")).withColumn(
-        "__b", F.coalesce(bucket + F.col("__ghost").cast("int"), anywhere))
-    w = Window.partitionBy(*group, "__b").orderBy("__t").rangeBetween(-span_us, 0)
+    rows = df.select("*", t.alias("__t"), F.explode(steps).alias("__step")).withColumn(
+        "__b", F.coalesce(bucket + F.col("__step"), anywhere))
+    w = Window.partitionBy(*group, "__b").orderBy("__t").rangeBetween(-span_us, span_us)
     repeat = F.when(F.col("__t").isNull(), False).otherwise(F.min(order).over(w) < F.col(order))
-    return rows.withColumn(flag, repeat).filter(~F.col("__ghost")).drop("__t", "__b", "__ghost")
+    return rows.withColumn(flag, repeat).filter(F.col("__step") == 0).drop("__t", "__b", "__step")

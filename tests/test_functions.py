@@ -97,3 +97,34 @@ def test_only_one_json_object_is_an_object(spark):
     times = ['{"t":2025}', '{"t":"12:30"}', '{"t":"2025-03-03T10:00:00.000Z"}']
     df = spark.createDataFrame([(t,) for t in times], "t string")
     assert [r.v is None for r in df.select(timestamp_field(parse_json_object("t"), "$.t").alias("v")).collect()] == [True, True, False]
+
+
+def test_objects_may_repeat_names(spark):
+    from rivulet.functions.json import json_object
+
+    # Deliberately odd texts made up for the test.
+    texts = ['{"a":1,"a":"two"}', '{"b":{"c":1,"c":2},"a":5}', '{"A":1}', "{}", '{"a":1} x', '{"a":1}]', '{"a":1},{"a":2}', '{"a":NaN}',
+             "{'a':1}", '{"a":1', "null", "[1]", "ping", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = df.select("i", json_object("t", "a string").alias("o")).filter("o IS NOT NULL").orderBy("i").collect()
+    assert [(r.i, r.o.a) for r in rows] == [(0, "two"), (1, "5"), (2, None), (3, None)]
+
+
+def test_flat_messages_keep_all_fields(spark):
+    import json
+
+    from rivulet.functions.json import flat_message
+
+    # Deliberately odd texts made up for the test.
+    cases = {
+        '{"name":"Ann","Name":"Bob","age":null,"n":{"x":[1,null,"é"]}}': {"name": "Ann", "Name": "Bob", "n": {"x": [1, None, "é"]}},
+        '{"two":"2","big":12345678901234567890,"part":0.25}': {"big": 12345678901234567890, "part": 0.25},
+        '{"a":"}\\"","two":null}': {"a": '}"'}, " {} ": {}, '{"a":{"b":1,"b":2}} ': {"a": {"b": 2}},
+        '{"a":1} more': {"value": '{"a":1} more'}, '{"a":1': {"value": '{"a":1'}, "ping": {"value": "ping"}, "": {"value": ""},
+        " ": {"value": " "}, "[1]": {"value": "[1]"}, None: {},
+    }
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    for r in df.select("t", flat_message("t", {"one": 1, "two": 2}).alias("m")).collect():
+        assert json.loads(r.m) == cases[r.t] | {"one": 1, "two": 2}, r.t
+    repeated = spark.createDataFrame([('{"a":1,"a":2}',)], "t string").select(flat_message("t", {"c": True})).first()[0]
+    assert repeated.count('"a"') == 1 and json.loads(repeated)["a"] in (1, 2)

@@ -119,7 +119,7 @@ def test_duplicate_messages(spark, folder):
         by[(r["topic"], r["partition"], r["key"], r["value"])].append(r)
     want = Counter()
     for r in recs:
-        dup = any(o["offset"] < r["offset"] and r["timestamp"] - dt.timedelta(seconds=60) <= o["timestamp"] <= r["timestamp"]
+        dup = any(o["offset"] < r["offset"] and abs(r["timestamp"] - o["timestamp"]) <= dt.timedelta(seconds=60)
                   for o in by[(r["topic"], r["partition"], r["key"], r["value"])])
         if not dup:
             want[(r["topic"], r["partition"], r["offset"], decode(r["value"]))] += 1
@@ -435,3 +435,17 @@ def test_payload_key_drift(spark, folder):
     got = {(r.topic, r.hour): [r.payloads, r.capitalized_name, r.no_text_name, r.age_as_text, r.no_event_time]
            for r in kafka.payload_key_drift(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_flattened_messages(spark, folder):
+    want = Counter()
+    for r in rows(folder, "kafka_records"):
+        if r["topic"] == "ingestion":
+            text = decode(r["value"])
+            fields = as_object(text)
+            if fields is None:
+                fields = {} if text is None else {"value": text}
+            fields = {k: v for k, v in fields.items() if v is not None} | {"dummyNum1": 1, "dummyNum2": 2}
+            want[json.dumps(fields, sort_keys=True)] += 1
+    found = Counter(json.dumps(json.loads(r.message), sort_keys=True) for r in kafka.ingestion_flattened(spark, folder).collect())
+    assert found == want
