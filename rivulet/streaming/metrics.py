@@ -4,10 +4,11 @@ A run's start, the progress of each micro-batch and its termination become
 rows of one typed schema (event, ids, name, time, batch id, input rows,
 exception text, progress JSON).  They are read from the query's handle while
 it runs, so no listener callback server is needed, and only the chosen query is
-recorded: the
-metrics of other queries in the session, including the one writing the
-metrics, never mix in.  The rows are then written like any other data
-(``metrics_writer``), to files or, as keyless JSON, to a Kafka topic.
+recorded: the metrics of other queries in the session never mix in.
+
+A ``MetricsTable`` takes the rows within seconds and without a Spark job, so a busy
+cluster delays nothing; ``write_metrics`` writes them like any other data, to
+files of any format or, as keyless JSON, to a Kafka topic.
 """
 
 from __future__ import annotations
@@ -16,9 +17,11 @@ import datetime as _dt
 import json
 import threading
 import time
+from collections import deque
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -35,50 +38,77 @@ METRICS_SCHEMA = StructType([
 ])
 
 
-def _ts(text: str | None) -> _dt.datetime | None:
-    if not text:
-        return None
-    return _dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
+# Event rows held for ``query_events``, and rows that may wait for a target.
+KEPT_ROWS = 10_000
+# Deliveries tried once the query has ended, and the seconds between them.
+LAST_TRIES, RETRY_SECONDS = 5, 1.0
+
+
+def _now() -> _dt.datetime:
+    """The time in whole milliseconds, as progress reports and file times have it."""
+    now = _dt.datetime.now(_dt.timezone.utc)
+    return now.replace(microsecond=now.microsecond // 1000 * 1000)
+
+
+def _end(report: dict) -> _dt.datetime:
+    """When the micro-batch of a progress report ended."""
+    start = _dt.datetime.fromisoformat(report["timestamp"].replace("Z", "+00:00"))
+    return start + _dt.timedelta(milliseconds=report.get("durationMs", {}).get("triggerExecution", 0))
 
 
 class EventLog:
     """The events of one running query: started, one per progress, and
     terminated.
 
-    Spark keeps a query's last hundred progress reports only, so a thread reads
-    them while the query runs.  New event rows go to ``on_events`` at once.
-    ``finish`` waits for the last ones and raises if a report was missed or
-    ``on_events`` failed.
+    Spark keeps a query's last hundred progress reports only, so one thread reads
+    them while the query runs.  Another gives new event rows to ``on_events``
+    and tries again, with the same and any further rows, when that fails.  Rows
+    are held until they are delivered; after that only the latest ``KEPT_ROWS``
+    and the totals ``batches`` and ``input_rows`` stay in memory.  ``finish``
+    waits for the last delivery and raises if an event was missed or could not
+    be delivered.
     """
 
     def __init__(self, query: StreamingQuery, on_events: Callable[[list[tuple]], None] | None = None,
                  every_seconds: float = 0.2):
         self.query, self.on_events, self.every_seconds = query, on_events, every_seconds
         self.ids = (str(query.id), str(query.runId), query.name)
-        self.progress: list[dict] = []
-        self.rows: list[tuple] = []
+        self.rows: deque[tuple] = deque(maxlen=KEPT_ROWS)
+        self.waiting: list[tuple] = []
+        self.count = self.batches = self.input_rows = self.lost = 0
+        self.last = (-1, "")
         self.error: Exception | None = None
-        self._add([("started", *self.ids, _dt.datetime.now(_dt.timezone.utc), None, None, None, None)])
-        self.thread = threading.Thread(target=self._follow, daemon=True)
-        self.thread.start()
+        self.changed = threading.Condition()
+        self.ended = False
+        self._add([("started", *self.ids, _now(), None, None, None, None)])
+        self.threads = [threading.Thread(target=t, daemon=True) for t in (self._follow, self._deliver)]
+        for t in self.threads:
+            t.start()
 
     def _add(self, rows: list[tuple]) -> None:
-        self.rows += rows
-        if rows and self.on_events:
-            try:
-                self.on_events(rows)
-            except Exception as e:
-                self.error = self.error or e
+        with self.changed:
+            self.rows += rows
+            self.count += len(rows)
+            if self.on_events:
+                free = max(0, KEPT_ROWS - len(self.waiting))
+                self.waiting += rows[:free]
+                self.lost += len(rows[free:])
+            self.changed.notify()
 
     def _read(self) -> None:
+        report = self.query.lastProgress
+        if report is None or (report["batchId"], report["timestamp"]) <= self.last:
+            return
         reports = [json.loads(p.json) if hasattr(p, "json") else dict(p) for p in self.query.recentProgress]
-        last = (self.progress[-1]["batchId"], self.progress[-1]["timestamp"]) if self.progress else (-1, "")
-        new = [p for p in reports if (p["batchId"], p["timestamp"]) > last]
-        if new and self.progress and new[0]["batchId"] > last[0] + 1:
-            self.error = self.error or RuntimeError(f"no progress of batches {last[0] + 1} to {new[0]['batchId'] - 1} was seen")
-        self.progress += new
-        self._add([("progress", *self.ids, _ts(p.get("timestamp")), p.get("batchId"), p.get("numInputRows"), None,
-                    json.dumps(p, indent=2)) for p in new])
+        new = [p for p in reports if (p["batchId"], p["timestamp"]) > self.last]
+        if self.last[0] >= 0 and new[0]["batchId"] > self.last[0] + 1:
+            missed = f"{self.last[0] + 1} to {new[0]['batchId'] - 1}"
+            self.error = self.error or RuntimeError(f"no progress of batches {missed} was seen")
+        self.last = (new[-1]["batchId"], new[-1]["timestamp"])
+        self.batches += len(new)
+        self.input_rows += sum(p.get("numInputRows") or 0 for p in new)
+        self._add([("progress", *self.ids, _end(p), p["batchId"], p.get("numInputRows"), None, json.dumps(p, indent=2))
+                   for p in new])
 
     def _follow(self) -> None:
         try:
@@ -87,23 +117,94 @@ class EventLog:
                 time.sleep(self.every_seconds)
             self._read()
             err = self.query.exception()
-            text = None if err is None else f"{type(err).__name__}: {err}"
-            self._add([("terminated", *self.ids, _dt.datetime.now(_dt.timezone.utc), None, None, text, None)])
+            self._add([("terminated", *self.ids, _now(), None, None, None if err is None else f"{type(err).__name__}: {err}", None)])
         except Exception as e:
             self.error = self.error or e
+        with self.changed:
+            self.ended = True
+            self.changed.notify()
+
+    def _deliver(self) -> None:
+        tries = 0
+        while True:
+            with self.changed:
+                self.changed.wait_for(lambda: self.waiting or self.ended)
+                rows, ended = list(self.waiting), self.ended
+            if not rows:
+                if ended:
+                    return
+                continue
+            try:
+                self.on_events(rows)
+            except Exception as e:
+                tries = tries + 1 if ended else 0
+                if tries == LAST_TRIES:
+                    self.error = self.error or RuntimeError(f"{len(rows)} events of query {self.ids[2]!r} could not be written: {e}")
+                    return
+                time.sleep(RETRY_SECONDS)
+            else:
+                with self.changed:
+                    self.waiting = self.waiting[len(rows):]
 
     def finish(self) -> None:
-        self.thread.join()
+        for t in self.threads:
+            t.join()
+        if self.lost:
+            self.error = self.error or RuntimeError(f"{self.lost} events of query {self.ids[2]!r} found no place while its target failed")
         if self.error:
             raise self.error
 
 
 def query_events(query: StreamingQuery) -> list[tuple]:
-    """Event rows so far of a query started by ``run_query``; all of them once
-    it has stopped."""
+    """Event rows so far of a query started by ``run_query``; all of them once it
+    has stopped.  Raises if there were more than ``KEPT_ROWS``: long runs are
+    recorded in a table."""
+    log = query.event_log
     if not query.isActive:
-        query.event_log.finish()
-    return list(query.event_log.rows)
+        log.finish()
+    if log.count > len(log.rows):
+        raise RuntimeError(f"only the last {len(log.rows)} of {log.count} events are in memory; record them in a MetricsTable")
+    return list(log.rows)
+
+
+class MetricsTable:
+    """Event rows as JSON files in one folder, appended by runs while they go on.
+
+    Pass ``append`` to ``run_query`` as ``on_events``.  Each delivery becomes one
+    file, which shows up whole; a delivery that is tried again replaces its file.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: Callable[[tuple], bool] = lambda row: True):
+        self.spark, self.path, self.keep = spark, path, keep
+        self.files = 0
+        self.run = None
+
+    def append(self, rows: list[tuple]) -> None:
+        names = [f.name for f in METRICS_SCHEMA]
+        lines = [json.dumps(dict(zip(names, row)), default=lambda t: t.isoformat(timespec="milliseconds"))
+                 for row in rows if self.keep(row)]
+        if not lines:
+            return
+        run = rows[0][2]
+        self.files = self.files if run == self.run else 0
+        self.run = run
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        file = hadoop.Path(f"{self.path}/{run}-{self.files:08d}.json")
+        hidden = hadoop.Path(f"{self.path}/.{run}-{self.files:08d}.writing")
+        fs = file.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        out = fs.create(hidden, True)
+        out.write(bytearray("\n".join(lines).encode()))
+        out.close()
+        if fs.exists(file):
+            fs.delete(file, False)  # an earlier try of this delivery
+        if not fs.rename(hidden, file):
+            raise OSError(f"{hidden} could not be renamed")
+        self.files += 1
+
+    def read(self) -> DataFrame:
+        """The rows with ``recorded_at``, when a reader could first find them."""
+        rows = self.spark.read.schema(METRICS_SCHEMA).json(self.path)
+        return rows.select("*", F.col("_metadata.file_modification_time").alias("recorded_at"))
 
 
 def metrics_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -81,7 +81,14 @@ def run_query(
     query = writer.start()
     query.event_log = EventLog(query, on_events)
     if wait:
-        query.awaitTermination()
+        try:
+            query.awaitTermination()
+        except Exception as failure:
+            try:
+                query.event_log.finish()  # the end of the run is recorded before the caller hears of it
+            except Exception as e:
+                failure.add_note(f"metrics: {e}")
+            raise
         query.event_log.finish()
         err = query.exception()
         if err is not None:
