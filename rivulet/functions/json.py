@@ -114,8 +114,10 @@ def integer_field(v: Column, path: str) -> Column:
 
 
 def iso_timestamp(text: Column) -> Column:
-    """TIMESTAMP from text holding an ISO-8601 date and time; NULL if it doesn't."""
-    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), F.try_to_timestamp(text))
+    """TIMESTAMP from text holding an ISO-8601 date and time, in UTC if it names no
+    zone; NULL if it doesn't."""
+    zoned = F.when(text.rlike(r"(?:[A-Za-z]|[+-]\d{1,2}(?::?\d{2})?)\s*$"), text).otherwise(F.concat(F.rtrim(text), F.lit("Z")))
+    return F.when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), F.try_to_timestamp(zoned))
 
 
 def timestamp_field(v: Column, path: str) -> Column:

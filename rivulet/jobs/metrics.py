@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions.json import field, json_message, parse_json_object
-from rivulet.functions.time import utc_date
+from rivulet.functions.time import seconds_between, utc_date
 from rivulet.jobs.tables import table
 from rivulet.streaming.metrics import write_metrics
 from rivulet.streaming.runner import run_location
@@ -284,6 +284,46 @@ def duration_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _days(start: str, end: str) -> Column:
+    """The UTC days that a time span touches."""
+    return F.explode(F.sequence(utc_date(start), utc_date(end))).alias("day")
+
+
+def _share(start: str, end: str) -> Column:
+    """Seconds of ``day`` (UTC) that a time span covers."""
+    midnight = F.unix_date("day").cast("long") * 86_400_000_000
+    covered = F.least(F.unix_micros(end), midnight + 86_400_000_000) - F.greatest(F.unix_micros(start), midnight)
+    return F.greatest(covered, F.lit(0)) / 1_000_000
+
+
+def uptime_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per query and UTC day from its first event to its last: how long a run was
+    up, the availability, and the outages that began that day.
+
+    Runs that overlap or touch become one stretch first; what lies between two
+    stretches is an outage.
+    """
+    runs = events(spark, folder).groupBy("query_id", "run_id").agg(F.min("event_time").alias("start"), F.max("event_time").alias("end"))
+    in_order = Window.partitionBy("query_id").orderBy("start", "end")
+    so_far = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = runs.withColumn("begins", F.coalesce(F.col("start") > so_far, F.lit(True)).cast("int"))
+    up = runs.withColumn("stretch", F.sum("begins").over(in_order)).groupBy("query_id", "stretch").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"))
+    down = up.select("query_id", F.col("end").alias("from"), F.lead("start").over(
+        Window.partitionBy("query_id").orderBy("stretch")).alias("to")).filter("to IS NOT NULL")
+    observed = up.groupBy("query_id").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+
+    up_s = up.select("query_id", "start", "end", _days("start", "end")).groupBy("query_id", "day").agg(
+        F.sum(_share("start", "end")).alias("up_s"))
+    outages = down.groupBy("query_id", utc_date("from").alias("day")).agg(
+        F.count(F.lit(1)).alias("outages"), F.max(seconds_between("to", "from")).alias("longest_outage_s"))
+    days = observed.select("query_id", "start", "end", _days("start", "end")).withColumn("observed_s", _share("start", "end"))
+    return days.join(up_s, ["query_id", "day"], "left").join(outages, ["query_id", "day"], "left").select(
+        "query_id", "day", F.coalesce("up_s", F.lit(0.0)).alias("up_s"), "observed_s",
+        F.when(F.col("observed_s") > 0, F.coalesce("up_s", F.lit(0.0)) / F.col("observed_s")).alias("availability"),
+        F.coalesce("outages", F.lit(0)).cast("long").alias("outages"), "longest_outage_s")
+
+
 # SQL stating what the jobs above return (DuckDB dialect, tables as views,
 # session time zone UTC), used to check them.
 
