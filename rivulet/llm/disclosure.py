@@ -32,9 +32,8 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]+")
 
-#: Words on either side of an entity that count as near it, and the characters
-#: searched for them.
-NEAR, REACH = 8, 160
+#: Words on either side of an entity that count as near it.
+NEAR = 8
 
 Span = tuple[str, int, int]
 
@@ -80,36 +79,35 @@ def entity_name(text: str, span: Span) -> str:
     return f"{kind} {text[a:b].lower() if kind == 'email' else _digits(text[a:b]) if kind != 'ip' else text[a:b]}"
 
 
+def free_words(text: str, found: list[Span]) -> Iterator[re.Match]:
+    """The words of a text that lie in none of the entities ``found``."""
+    parts, at = [], 0
+    for _, a, b in sorted(found, key=lambda s: s[1]):
+        if b > at:
+            parts += [text[at:a], "0" * (b - max(a, at))]
+            at = b
+    return WORD.finditer("".join(parts) + text[at:])
+
+
 def surroundings(text: str, found: list[Span]) -> dict[tuple[str, str], set[int]]:
     """By ``entity, term``, where the words near each entity start, leaving out
     words inside entities."""
     near = defaultdict(set)
-    blocked = sorted((a, b) for _, a, b in found)
+    words = list(free_words(text, found)) if found else []
+    starts = [m.start() for m in words]
     for span in found:
-        entity, (_, a, b) = entity_name(text, span), span
-        first, last = max(0, a - REACH), min(len(text), b + REACH)
-        inside = blocked[bisect_left(blocked, (first,)):bisect_left(blocked, (last,))]
-        words = [m for m in WORD.finditer(text, first, last) if not any(m.start() < y and m.end() > x for x, y in inside)]
-        before = [i for i, m in enumerate(words) if m.end() <= a][-NEAR:]
-        after = [i for i, m in enumerate(words) if m.start() >= b][:NEAR]
-        for i in before + after:
-            m = words[i]
-            if len(m[0]) > 2 and (m.start() > first or not first) and (m.end() < last or last == len(text)):
-                near[entity, m[0].lower()].add(m.start())
+        entity = entity_name(text, span)
+        before, after = bisect_left(starts, span[1]), bisect_left(starts, span[2])
+        for m in words[max(0, before - NEAR):before] + words[after:after + NEAR]:
+            near[entity, m[0].lower()].add(m.start())
     return near
 
 
 def word_places(text: str) -> dict[str, list[tuple[int, int]]]:
     """Where each word of a text stands, leaving out words inside entities."""
-    parts, at = [], 0
-    for _, a, b in sorted(entities(text), key=lambda s: s[1]):
-        if b > at:
-            parts += [text[at:a], "0" * (b - max(a, at))]
-            at = b
     places = defaultdict(list)
-    for m in WORD.finditer("".join(parts) + text[at:]):
-        if len(m[0]) > 2:
-            places[m[0].lower()].append(m.span())
+    for m in free_words(text, entities(text)):
+        places[m[0].lower()].append(m.span())
     return places
 
 
@@ -145,7 +143,7 @@ def word_counts(docs: DataFrame, found: DataFrame) -> DataFrame:
     # Only copied texts are counted apart, so that their counts can be divided.
     counts = docs.select("text", row_key()["text"].alias("copied")).join(copies, "copied", "left").select(
         F.when(F.col("copies").isNotNull(), F.col("copied")).alias("copied"), F.coalesce("copies", F.lit(1)).alias("copies"),
-        words.alias("term")).filter("length(term) > 2").groupBy("copied", "copies", "term").agg(F.count(F.lit(1)).alias("n"))
+        words.alias("term")).filter("term <> ''").groupBy("copied", "copies", "term").agg(F.count(F.lit(1)).alias("n"))
     return counts.groupBy("term").agg(F.sum(F.expr("n div copies")).alias("everywhere"))
 
 

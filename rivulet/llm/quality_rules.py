@@ -91,7 +91,7 @@ def measures(text: Column) -> Column:
             (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
             F.size(lines).cast("long").alias("n_lines"),
-            F.size(F.filter(words, lambda w: w.isin(stop_words))).cast("long").alias("n_stop_words"))))
+            F.size(F.filter(words, lambda w: F.lower(w).isin(stop_words))).cast("long").alias("n_stop_words"))))
 
     return _let(F.coalesce(text, F.lit("")), of)
 
@@ -102,8 +102,8 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     A text with fewer than ten words, or with more than a fifth of its words in
     repeated passages, fails whatever the rules say; so do NULL and empty texts.
-    The stop-word rule is not applied to documents marked as a language without
-    a list.  Every row is judged by itself, so repeated rows fare alike.
+    The stop-word rule is applied only to documents marked as a language with a
+    list.  Every row is judged by itself, so repeated rows fare alike.
     """
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None).cast("string")
 
@@ -112,7 +112,7 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
             under = measured[rule.under]
             bad = (under >= rule.least) & ~F.try_divide(measured[rule.over], under).between(rule.low, rule.high)
             if rule.over == "n_stop_words":
-                bad &= F.coalesce(lang.isin(list(STOP_WORDS)), F.lit(True))
+                bad &= F.coalesce(lang.isin(list(STOP_WORDS)), F.lit(False))
             return F.when(bad, rule.name)
 
         failed = (measured["n_words"] < 10) | (100 * measured["n_repeat_words"] > 20 * measured["n_words"])

@@ -28,20 +28,25 @@ class Encoder:
     """Encodes texts with a tokenizer file whose split pattern is by words.
 
     Texts repeat most of their words, and looking a word up is much faster
-    than encoding it.  Strings of special tokens in a text are ordinary text,
-    and no special tokens are added.
+    than encoding it.  No special tokens are added.  Where a text holds the string
+    of one, it becomes that token, as in the library, or ordinary text with
+    ``special_as_text``.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks share the cores already
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        self.special = [] if special_as_text else [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.composes = self.tokenizer.normalizer is not None
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str | None) -> bytes:
         """The ids of ``text`` (None: empty) as little-endian unsigned 32-bit integers."""
         text = text or ""
+        lower = text.lower() if self.special else ""
+        if any(t in lower for t in self.special):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if self.composes:
             text = unicodedata.normalize("NFC", text)  # accents must not be cut from their letters
         pieces = PIECES.findall(text)

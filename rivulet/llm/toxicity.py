@@ -5,6 +5,10 @@ a probability from the words in it, and a document is toxic unless all of its
 sentences are harmless: ``1 - prod(1 - p)``, a noisy-or.  Training follows the
 gradient of that document score, which gives most credit to the sentences that
 explain the label, and the trained sentence scores then locate the offence.
+
+A long harmless text must not add up to a toxic one.  So only sentences with words
+that were found to matter count, those with the same such words once, and only if
+they are no unlikely offence (``LEAST``).
 """
 
 from __future__ import annotations
@@ -26,8 +30,10 @@ WORD = re.compile(r"[^\W\d_]+")
 #: Letters of a longer word that stand for all its inflections.
 STEM = 5
 
-#: Labelled documents that a model is trained on, and words that it weighs, at most.
-SAMPLE, VOCABULARY = 10_000, 2_000
+#: Labelled documents that a model is trained on, at most.
+SAMPLE = 10_000
+#: Sentences less likely to offend than this don't count towards a document's score.
+LEAST = 0.05
 #: How far a word's share among toxic documents must exceed that among others,
 #: in standard errors.
 EVIDENCE = 3.0
@@ -52,43 +58,41 @@ class Model:
         """The logarithm of the probability that a sentence doesn't offend."""
         return -math.log1p(math.exp(min(log_odds, 30.0)))
 
-    def sentence_scores(self, text: str) -> list[tuple[int, int, float]]:
-        """``start, end, probability`` of each sentence with a weighed word."""
+    def sentence_scores(self, text: str) -> list[tuple[int, int, float, frozenset[str]]]:
+        """``start, end, probability, weighed words`` of each sentence that has any."""
         found = []
         for m in SENTENCE.finditer(text):
-            known = self.weights.keys() & terms(m[0])
+            known = frozenset(self.weights.keys() & terms(m[0]))
             if known:
                 odds = self.bias + sum(self.weights[w] for w in sorted(known))
-                found.append((m.start(), m.end(), -math.expm1(self.harmless(odds))))
+                found.append((m.start(), m.end(), -math.expm1(self.harmless(odds)), known))
         return found
 
     def score(self, text: str | None, at_least: float = 0.5) -> tuple[float, list[tuple[int, int, float]]]:
         """The document's probability and its sentences scored ``at_least``."""
         text = text or ""
-        plain, found = len(SENTENCE.findall(text)) or 1, []
-        if not self.weights.keys().isdisjoint(terms(text)):
-            found = self.sentence_scores(text)
-        fine = (plain - len(found)) * self.harmless(self.bias) + sum(math.log1p(-min(p, 1 - 1e-12)) for *_, p in found)
-        return -math.expm1(fine), [s for s in found if s[2] >= at_least]
+        found = [] if self.weights.keys().isdisjoint(terms(text)) else self.sentence_scores(text)
+        likely = {known: p for *_, p, known in found if p >= LEAST}
+        fine = self.harmless(self.bias) + sum(math.log1p(-min(p, 1 - 1e-12)) for p in likely.values())
+        return -math.expm1(fine), [s[:3] for s in found if s[2] >= at_least]
 
 
-def fit(toxic: np.ndarray, sentences: np.ndarray, document: np.ndarray, word: np.ndarray, sentence: np.ndarray,
+def fit(toxic: np.ndarray, document: np.ndarray, word: np.ndarray, sentence: np.ndarray,
         n_words: int, steps: int = 600, rate: float = 0.3, decay: float = 0.3) -> tuple[float, np.ndarray]:
-    """Bias and word weights for documents with labels ``toxic`` and counts of
-    ``sentences``.  Sentence ``i`` belongs to ``document[i]``; ``word[k]`` occurs
-    in ``sentence[k]``.  Sentences without weighed words are only counted."""
+    """Bias and word weights for documents with labels ``toxic``.  Sentence ``i``
+    belongs to ``document[i]``; ``word[k]`` occurs in ``sentence[k]``.  All sentences
+    without weighed words count as one."""
     share = min(max(float(toxic.mean()), 1e-3), 0.5) if len(toxic) else 1e-3
     theta = np.zeros(n_words + 1)
-    theta[-1] = math.log(0.1 * share / max(1.0, float(sentences.mean() if len(sentences) else 1)))
-    plain = sentences - np.bincount(document, minlength=len(toxic))
+    theta[-1] = math.log(0.1 * share)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1 if len(toxic) else 1):
         odds = theta[-1] + np.bincount(sentence, theta[word], minlength=len(document))
         p, base = 1 / (1 + np.exp(-odds)), 1 / (1 + math.exp(-theta[-1]))
-        fine = np.exp(np.bincount(document, np.log1p(-p), minlength=len(toxic)) + plain * math.log1p(-base))
+        fine = np.exp(np.bincount(document, np.log1p(-p), minlength=len(toxic)) + math.log1p(-base))
         credit = np.where(toxic == 1, fine / np.maximum(1 - fine, 1e-9), -1.0)
         pull = credit[document] * p
-        slope = np.append(np.bincount(word, pull[sentence], minlength=n_words), pull.sum() + (credit * plain).sum() * base)
+        slope = np.append(np.bincount(word, pull[sentence], minlength=n_words), pull.sum() + credit.sum() * base)
         slope[:-1] -= decay * theta[:-1]
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope**2 - square)
@@ -96,13 +100,14 @@ def fit(toxic: np.ndarray, sentences: np.ndarray, document: np.ndarray, word: np
     return float(theta[-1]), theta[:-1]
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, vocabulary: int = VOCABULARY) -> Model:
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """A model from the ``toxic`` labels (0 or 1) of ``labels``, matched by ``doc_id``.
 
     At most ``sample`` labelled documents, picked by a hash of their id, are
     used.  Candidate words are those markedly more frequent in toxic documents;
-    the driver fits their weights from the sentences that hold them.  Without
-    labels of both kinds the model has no words.
+    the driver fits their weights from the different sets of them that the
+    sentences of a document hold.  Of equal texts with different labels, the toxic
+    label counts.  Without labels of both kinds the model has no words.
     """
     schema = pa.schema({"doc_id": pa.int64(), "sentence": pa.int64(), "word": pa.string()})
 
@@ -117,30 +122,29 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, vocabulary:
 
     picked = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     picked = stored(picked.orderBy(F.xxhash64("doc_id")).limit(sample), "labelled_sample")
-    texts = docs.select("doc_id", "text").join(picked.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["text"])
-    words = stored(texts.mapInArrow(split, "doc_id long, sentence long, word string").join(picked, "doc_id"), "sentence_words")
+    texts = docs.select("doc_id", "text").join(picked, "doc_id").groupBy("text").agg(
+        F.max(F.struct("toxic", "doc_id")).alias("one")).select("one.*", "text")
+    words = stored(texts.select("doc_id", "text").mapInArrow(split, "doc_id long, sentence long, word string").join(
+        texts.select("doc_id", "toxic"), "doc_id"), "sentence_words")
 
     frequency = words.select("doc_id", "toxic", "word").distinct().groupBy("word").agg(
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-    sizes = words.filter("word = ''").groupBy("doc_id", "toxic").agg(F.count(F.lit(1)).alias("n")).collect()
-    index = {r["doc_id"]: i for i, r in enumerate(sizes)}
-    toxic = np.array([r["toxic"] for r in sizes], np.int64)
+    labelled = words.filter("word = ''").select("doc_id", "toxic").distinct().orderBy("doc_id").toArrow()
+    ids, toxic = labelled["doc_id"].to_numpy(), labelled["toxic"].to_numpy().astype(np.int64)
     n_bad, n_good = int(toxic.sum()), int((1 - toxic).sum())
     if not n_bad or not n_good:
         return Model(math.log((n_bad + 0.5) / (n_good + 0.5)), {})
     pooled = (F.col("bad") + F.col("good")) / (n_bad + n_good)
     evidence = (F.col("bad") / n_bad - F.col("good") / n_good) / F.sqrt(pooled * (1 - pooled) * (1 / n_bad + 1 / n_good))
-    chosen = frequency.filter(f"word <> '' AND bad > 1 AND bad + good < {n_bad + n_good}").select(
-        "word", evidence.alias("evidence")).filter(F.col("evidence") > EVIDENCE)
-    chosen = [r["word"] for r in chosen.orderBy(F.desc("evidence"), "word").limit(vocabulary).collect()]
-
-    number = {w: i for i, w in enumerate(chosen)}
-    hits = words.filter(F.col("word").isin(chosen)).select("doc_id", "sentence", "word").collect() if chosen else []
-    sentence = {s: i for i, s in enumerate(sorted({(index[r["doc_id"]], r["sentence"]) for r in hits}))}
-    bias, weights = fit(
-        toxic, np.array([r["n"] for r in sizes]), np.array([d for d, _ in sentence], np.int64),
-        np.array([number[r["word"]] for r in hits], np.int64),
-        np.array([sentence[index[r["doc_id"]], r["sentence"]] for r in hits], np.int64), len(chosen))
+    chosen = frequency.filter(f"word <> '' AND bad > 1 AND bad + good < {n_bad + n_good}").filter(evidence > EVIDENCE).select("word")
+    chosen = stored(chosen, "weighed_words").orderBy("word").toArrow()["word"].to_pylist()
+
+    number = docs.sparkSession.createDataFrame(list(enumerate(chosen)), "number long, word string")
+    held = words.join(number, "word").groupBy("doc_id", "sentence").agg(F.sort_array(F.collect_set("number")).alias("held"))
+    sets = held.select("doc_id", "held").distinct().orderBy("doc_id", "held").toArrow()
+    held = sets["held"].combine_chunks()
+    sentence = np.repeat(np.arange(len(held)), np.asarray(held.value_lengths(), np.int64))
+    bias, weights = fit(toxic, np.searchsorted(ids, sets["doc_id"].to_numpy()), held.flatten().to_numpy(), sentence, len(chosen))
     return Model(bias, {w: float(x) for w, x in zip(chosen, weights) if abs(x) > 0.01})
 
 

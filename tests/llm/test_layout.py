@@ -14,13 +14,14 @@ from rivulet.llm.tokens import Encoder, tokenizer_file
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
 
+@pytest.mark.parametrize("as_text", [False, True])
 @pytest.mark.parametrize("name", FILES)
-def test_ids_equal_those_of_the_tokenizer(name):
-    ours, plain = Encoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
-    plain.encode_special_tokens = True
+def test_ids_equal_those_of_the_tokenizer(name, as_text):
+    ours, plain = Encoder(tokenizer_file(name), as_text), Tokenizer.from_file(tokenizer_file(name))
+    plain.encode_special_tokens = as_text
     rnd = random.Random(5)
     parts = ["it's", "We'll", " ", "  ", "\n", "\t", "\x1c", "\x85", "　", "é", "é", "́", "Σ", "12", "_", "...", "!",
-             "漢字", "🙂", "word", "Word", "<|endoftext|>", "\r\n", "ß", "'"]
+             "漢字", "🙂", "word", "Word", "<|endoftext|>", "<|EndOfText|>", "<|startoftext|>", "\r\n", "ß", "'"]
     for _ in range(3000):
         text = "".join(rnd.choices(parts, k=rnd.randint(0, 12)))
         assert np.frombuffer(ours.ids(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
