@@ -38,14 +38,14 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = special_as_text
         self.special = [] if special_as_text else [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.mark = os.path.commonprefix(self.special)  # rules most texts out quickly
         self.composes = self.tokenizer.normalizer is not None
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str | None) -> bytes:
         """The ids of ``text`` (None: empty) as little-endian unsigned 32-bit integers."""
         text = text or ""
-        lower = text.lower() if self.special else ""
-        if any(t in lower for t in self.special):
+        if self.special and self.mark in text and any(t in text.lower() for t in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         if self.composes:
             text = unicodedata.normalize("NFC", text)  # accents must not be cut from their letters
