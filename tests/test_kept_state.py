@@ -215,8 +215,8 @@ def test_late_rows_find_partners_within_the_delay(spark, small, workdir):
     # The messages come in two micro-batches, the later ones first.
     found = spark.read.parquet(f"{small}/kafka_records.parquet")
     middle = found.approxQuantile("offset", [0.5], 0)[0]
-    found.filter(found.offset > middle).coalesce(1).write.parquet(f"{workdir}/kafka_records.parquet")
-    found.filter(found.offset <= middle).coalesce(1).write.mode("append").parquet(f"{workdir}/kafka_records.parquet")
+    found.filter(found["offset"] > middle).coalesce(1).write.parquet(f"{workdir}/kafka_records.parquet")
+    found.filter(found["offset"] <= middle).coalesce(1).write.mode("append").parquet(f"{workdir}/kafka_records.parquet")
     spark.read.parquet(f"{small}/alias_feed.parquet").write.parquet(f"{workdir}/alias_feed.parquet")
     late = streams.kafka_alias_interval_join(spark, workdir, delay="30 days", maxFilesPerTrigger=1)
     assert sorted(map(str, late.collect())) == sorted(map(str, streams.kafka_alias_interval_join(spark, small).collect()))
