@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rivulet.functions.text import name_key, strict_int, valid_age
+from rivulet.functions.text import name_key, strict_int, valid_age, with_name_key
 from rivulet.functions.time import seconds_between, utc_date, utc_floor
 from rivulet.jobs.tables import table
 from rivulet.operators.history import change_history
+from rivulet.operators.panes import trailing_counts
 from rivulet.operators.sessions import sessions
 from rivulet.operators.steps import (
     add_columns,
@@ -320,6 +321,31 @@ def top_names_per_hour(spark: SparkSession, folder: str, k: int = 5) -> DataFram
         "hour", F.col("rank").cast("int").alias("rank"), "name", "rows")
 
 
+def name_surges(spark: SparkSession, folder: str, least: int = 5, factor: int = 10) -> DataFrame:
+    """Times at which a name suddenly turns up far more often than before.
+
+    At each whole minute, the lines of the last hour are held against those of the
+    24 hours before it.  A name surges while it has at least ``least`` recent lines
+    and ``factor`` times as many an hour as before.  One row per name and unbroken
+    run of such minutes, with its highest hourly count.  The first 25 hours of the
+    feed aren't judged, as too little comes before them.
+    """
+    lines = people(spark, folder).filter("process_time IS NOT NULL")
+    keyed = with_name_key(lines.dropDuplicates(["file_name", "line_no"]).select("name", "process_time"), "name").filter("name_key IS NOT NULL")
+    firsts = lines.groupBy("name").agg(F.min(F.unix_micros("process_time")).alias("first")).filter(name_key("name").isNotNull())
+    judged = (firsts.agg(F.ceil(F.min("first") / 60_000_000) * 60).first()[0] or 0) + HOUR + DAY
+    spans = {"recent": (HOUR, 0), "before": (HOUR + DAY, HOUR)}
+    counts = trailing_counts(keyed, "process_time", 60, spans, ["name_key"])
+    surging = counts.filter((F.col("recent") >= least) & (F.col("recent") * 24 >= F.col("before") * factor) & (F.col("until") > judged))
+    surging = surging.withColumn("since", F.greatest("since", F.lit(judged)))
+    by_name = Window.partitionBy("name_key").orderBy("since")
+    starts = F.coalesce(F.col("since") > F.lag("until").over(by_name), F.lit(True))
+    runs = surging.withColumn("starts", starts.cast("int")).withColumn("run", F.sum("starts").over(by_name))
+    return runs.groupBy("name_key", "run").agg(
+        F.timestamp_seconds(F.min("since")).alias("surge_start"), F.timestamp_seconds(F.max("until") - 60).alias("surge_end"),
+        F.max("recent").alias("peak")).drop("run")
+
+
 def latest_by_person(df: DataFrame) -> DataFrame:
     """Current row per (name, surname): greatest process_time, then
     landed_at, file_name, line_no.  Age typed."""
