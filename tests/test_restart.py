@@ -11,6 +11,7 @@ import pytest
 from rivulet.jobs import specs
 from rivulet.plans.dry_run import dry_run
 from rivulet.plans.pipeline import start_pipeline
+from rivulet.plans.restart import COUNT_OPERATOR, stored_operators
 
 MINUTE = dt.timedelta(minutes=1)
 
@@ -48,6 +49,8 @@ def test_a_changed_count_is_refused_before_it_starts(spark, workdir):
         return start_pipeline(spark, spec | {"steps": steps}, wait=True, trigger={"availableNow": True})
 
     start(steps)
+    operators = stored_operators(spark, f"{workdir}/chk/counts").collect()
+    assert [(r.operatorId, r.operatorName) for r in operators] == [(0, COUNT_OPERATOR)]
     start([*steps, {"op": "filter", "predicates": ["count > 0"]}])  # what follows the count is free to change
     for changed, reason in (([steps[0], steps[1] | {"by": ["k", "n"]}], "k string, n int"), ([steps[0], steps[1] | {"by": []}], "by \\(window"),
                             (steps[:1], "counts nothing")):
