@@ -4,7 +4,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from rivulet.sinks.writers import es_documents, file_writer, kafka_messages, reject_duplicate_columns
+from rivulet.sinks.writers import console_writer, es_documents, file_writer, kafka_messages, reject_duplicate_columns
 from rivulet.sources.files import file_stream
 from rivulet.sources.kafka import kafka_payload, kafka_stream
 from rivulet.streaming.metrics import metrics_frame, query_events
@@ -265,3 +265,12 @@ def test_memory_of_an_event_log_stays_level():
     assert len(log.rows) == metrics.KEPT_ROWS and not log.waiting
     with pytest.raises(RuntimeError, match="MetricsTable"):
         metrics.query_events(type("Stopped", (), {"isActive": False, "event_log": log})())
+
+
+def test_console_shows_the_first_rows_of_a_whole_batch(spark, workdir, capsys):
+    spark.range(5000).coalesce(1).write.parquet(f"{workdir}/in")
+    q = run_query(console_writer(file_stream(spark, f"{workdir}/in", "parquet", "id long"), options={"numRows": 2}), "shown",
+                  f"{workdir}/checkpoint", {"availableNow": True})
+    out = capsys.readouterr().out
+    assert "Batch: 0" in out and "|  1|" in out and "|  2|" not in out and "top 2 rows" in out
+    assert q.event_log.input_rows == 5000
