@@ -331,11 +331,14 @@ def name_surges(spark: SparkSession, folder: str, least: int = 5, factor: int =
     feed aren't judged, as too little comes before them.
     """
     lines = people(spark, folder).filter("process_time IS NOT NULL")
-    keyed = with_name_key(lines.dropDuplicates(["file_name", "line_no"]).select("name", "process_time"), "name").filter("name_key IS NOT NULL")
+    # Lines become counts per spelling and minute before spellings are matched, so a frequent name fills no task.
+    minutes = lines.dropDuplicates(["file_name", "line_no"]).groupBy("name", utc_floor("process_time", 60).alias("minute")).agg(
+        F.count(F.lit(1)).alias("lines"))
+    keyed = with_name_key(minutes, "name").filter("name_key IS NOT NULL")
     firsts = lines.groupBy("name").agg(F.min(F.unix_micros("process_time")).alias("first")).filter(name_key("name").isNotNull())
     judged = (firsts.agg(F.ceil(F.min("first") / 60_000_000) * 60).first()[0] or 0) + HOUR + DAY
     spans = {"recent": (HOUR, 0), "before": (HOUR + DAY, HOUR)}
-    counts = trailing_counts(keyed, "process_time", 60, spans, ["name_key"])
+    counts = trailing_counts(keyed, "minute", 60, spans, ["name_key"], "lines")
     surging = counts.filter((F.col("recent") >= least) & (F.col("recent") * 24 >= F.col("before") * factor) & (F.col("until") > judged))
     surging = surging.withColumn("since", F.greatest("since", F.lit(judged)))
     by_name = Window.partitionBy("name_key").orderBy("since")

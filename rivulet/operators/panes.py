@@ -18,21 +18,26 @@ from pyspark.sql import functions as F
 from rivulet.functions.time import utc_floor
 
 
-def trailing_counts(rows: DataFrame, time: str, step: int, spans: Mapping[str, tuple[int, int]], keys: Sequence[str]) -> DataFrame:
+def trailing_counts(rows: DataFrame, time: str, step: int, spans: Mapping[str, tuple[int, int]], keys: Sequence[str],
+                    weight: str | None = None) -> DataFrame:
     """Rows per key in spans that trail each whole ``step`` (all in seconds).
 
     ``spans`` maps a column to its (far, near) ends: at the moment ``m`` it counts
     the rows with ``m - far <= time < m - near``, both multiples of the step.
     The result has ``keys``, ``since``, ``until`` (seconds since the epoch) and the
     counts that hold for every ``m`` from ``since`` to before ``until``.  Stretches
-    without rows are left out, as are rows without a time.
+    without rows are left out, as are rows without a time.  A row counts once, or as
+    often as its column ``weight`` says.
 
     A key's changes are sorted in one task: two per pane and span, however many
     rows the key has.
     """
     pane = F.unix_seconds(utc_floor(time, step)).alias("pane")
-    panes = rows.filter(F.col(time).isNotNull()).groupBy(*keys, pane).agg(F.count(F.lit(1)).alias("n"))
-    panes = panes.repartition(*keys) if keys else panes.coalesce(1)
+    panes = rows.filter(F.col(time).isNotNull()).groupBy(*keys, pane).agg(
+        (F.sum(weight) if weight else F.count(F.lit(1))).alias("n"))
+    # A fixed number of tasks: Spark would merge small partitions by their packed size, and the changes take far more.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    panes = panes.repartition(tasks, *keys) if keys else panes.coalesce(1)
     changes = []
     for name, (far, near) in spans.items():
         for after, sign in ((near, 1), (far, -1)):

@@ -9,9 +9,10 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rivulet.jobs.people import name_surges
-from rivulet.operators.panes import sliding_counts
+from rivulet.operators.panes import sliding_counts, trailing_counts
 from rivulet.operators.steps import window_count
 
 MINUTE = dt.timedelta(minutes=1)
@@ -73,3 +74,11 @@ def test_name_surges_in_made_up_lines(spark, workdir):
         f"{workdir}/people_feed.parquet")
     want = surges([dict(zip(("file_name", "line_no", "name", "process_time"), r)) for r in lines])
     assert want and sorted(tuple(r) for r in name_surges(spark, workdir).collect()) == want
+
+
+def test_small_counts_are_not_merged_into_one_task(spark):
+    rows = spark.range(400).selectExpr("id % 40 AS k", "timestamp_seconds(id * 60) AS t", "2L AS w")
+    counts = trailing_counts(rows, "t", 60, {"n": (3600, 0)}, ["k"], "w")
+    found = counts.select("n", F.spark_partition_id().alias("task")).collect()
+    assert len({r.task for r in found}) > 1
+    assert {r.n for r in found} == {2, 4}
