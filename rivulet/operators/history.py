@@ -7,8 +7,8 @@ the time).  ``valid_to`` is the next version's start.
 Rows are cut into (key, time bucket) partitions, so one key with a large
 share of rows is split into many window partitions.  Each bucket's
 boundary is fixed with per-bucket summaries (its first and last value, its
-first version start), and a key has at most one summary row per bucket, so
-the stitching pass is small whatever the row count.
+first version start), and a key has at most one summary row per bucket.  Rows
+are shuffled once; only the summaries, without the order columns, move again.
 """
 
 from __future__ import annotations
@@ -31,22 +31,29 @@ def change_history(
     a NULL time or value must be filtered out first."""
     time = order[0]
     b = F.floor(F.unix_seconds(F.col(time)) / bucket_seconds)
-    rows = df.select(*keys, *order, value).withColumn("__b", b)
-    okey = F.struct(*order)
     in_bucket = Window.partitionBy(*keys, "__b").orderBy(*order)
-    rows = rows.withColumn("__prev", F.lag(value).over(in_bucket))
-
-    per_bucket = rows.groupBy(*keys, "__b").agg(F.max_by(value, okey).alias("__last"))
     by_bucket = Window.partitionBy(*keys).orderBy("__b")
-    per_bucket = per_bucket.withColumn("__prev_last", F.lag("__last").over(by_bucket)).drop("__last")
 
-    rows = rows.join(per_bucket, [*keys, "__b"])
-    prev = F.coalesce(F.col("__prev"), F.col("__prev_last"))
-    starts = rows.filter(prev.isNull() | (prev != F.col(value)))
-
-    first_start = starts.groupBy(*keys, "__b").agg(F.min_by(time, okey).alias("__first"))
-    first_start = first_start.withColumn("__next_first", F.lead("__first").over(by_bucket)).drop("__first")
-    starts = starts.withColumn("__next", F.lead(time).over(in_bucket)).join(first_start, [*keys, "__b"])
-    valid_to = F.coalesce(F.col("__next"), F.col("__next_first"))
+    # Each bucket's first row and its changes of value.  A change starts a version; the first row
+    # does unless the value was the same before, and the last of them has the bucket's last value.
+    rows = df.select(*keys, *order, value).withColumn("__b", b)
+    for c in (*keys, "__b"):  # the join below needs them too; said here, both uses of the rows share one shuffle
+        rows = rows.filter(F.col(c).isNotNull())
+    rows = rows.withColumn("__prev", F.lag(value).over(in_bucket))
+    marks = rows.filter(F.col("__prev").isNull() | (F.col("__prev") != F.col(value)))
+    marks = marks.withColumn("__next", F.lead(time).over(in_bucket)).withColumn("__first", F.col("__prev").isNull())
+    marks = marks.select(*keys, value, time, "__b", "__next", "__first")
+
+    buckets = marks.groupBy(*keys, "__b").agg(
+        F.max(F.when(F.col("__first"), F.col(value))).alias("__value"), F.max(F.when(F.col("__first"), F.col(time))).alias("__time"),
+        F.max(F.when(F.col("__first"), F.col("__next"))).alias("__change"),
+        F.max(F.when(F.col("__next").isNull(), F.col(value))).alias("__last"))
+    before = F.lag("__last").over(by_bucket)
+    buckets = buckets.withColumn("__new", before.isNull() | (before != F.col("__value")))
+    buckets = buckets.withColumn("__start", F.when(F.col("__new"), F.col("__time")).otherwise(F.col("__change")))
+    buckets = buckets.filter(F.col("__start").isNotNull()).withColumn("__later", F.lead("__start").over(by_bucket))
+
+    starts = marks.join(buckets.select(*keys, "__b", "__new", "__later"), [*keys, "__b"]).filter(~F.col("__first") | F.col("__new"))
+    valid_to = F.coalesce("__next", "__later")
     return starts.select(*keys, value, F.col(time).alias("valid_from"), valid_to.alias("valid_to"),
                          valid_to.isNull().alias("is_current"))

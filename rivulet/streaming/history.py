@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rivulet.operators.history import change_history
@@ -32,14 +31,14 @@ def history_batch(batch: DataFrame, batch_id: int, location: str, keys: Sequence
         return spread(new if prev is None else prev.unionByName(new), cols, buckets).drop("_slice")
 
     merge_buckets(batch.select(*cols), batch_id, rows_path, keys, add_rows, buckets)
-    touched = batch.select(_bucket(keys, buckets).alias("bucket")).distinct()
+    touched = [r.bucket for r in batch.select(_bucket(keys, buckets).alias("bucket")).distinct().collect()]
     log = read_current(spark, rows_path)
     if log is None:  # no rows yet
         return
-    log = log.withColumn("bucket", _bucket(keys, buckets)).join(F.broadcast(touched), "bucket")
+    log = log.filter(_bucket(keys, buckets).isin(touched))  # no join, so that the history's two uses share one shuffle
 
     def rebuild(prev, fresh):
-        hist = change_history(log.drop("bucket"), keys, order, value)
+        hist = change_history(log, keys, order, value)
         return spread(hist.withColumn("bucket", _bucket(keys, buckets)), hist.columns, buckets).drop("_slice")
 
     merge_buckets(batch.select(*keys), batch_id, hist_path, keys, rebuild, buckets)

@@ -124,3 +124,14 @@ def test_change_history_matches_brute_force_across_buckets(spark):
         got = Counter((r.k, r.v, r.valid_from, r.valid_to, r.is_current)
                       for r in change_history(df, ["k"], ["t", "f", "line"], "v", bucket).collect())
         assert got == want
+
+
+def test_change_history_shuffles_its_rows_once(spark, workdir):
+    from rivulet.operators.history import change_history
+
+    spark.range(200).selectExpr("'k' || id % 9 AS k", "timestamp_seconds(id * 600) AS t", "id AS line", "id % 3 AS v").write.parquet(f"{workdir}/rows")
+    history = change_history(spark.read.parquet(f"{workdir}/rows"), ["k"], ["t", "line"], "v")
+    history.collect()
+    plan = history._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines()
+    # the rows, the summaries by key, and the summaries on their way back
+    assert sum("Exchange hashpartitioning" in line and "ReusedExchange" not in line for line in plan) <= 3
