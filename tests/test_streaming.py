@@ -274,3 +274,16 @@ def test_console_shows_the_first_rows_of_a_whole_batch(spark, workdir, capsys):
     out = capsys.readouterr().out
     assert "Batch: 0" in out and "|  1|" in out and "|  2|" not in out and "top 2 rows" in out
     assert q.event_log.input_rows == 5000
+
+
+def test_many_files_are_listed_in_few_tasks(spark, tmp_path):
+    key, before = "spark.sql.sources.parallelPartitionDiscovery.parallelism", "10000"
+    for i in range(40):
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / f"{i}.txt").write_text("x\n")
+    seen = []
+    src = file_stream(spark, f"{tmp_path}/in", "text")
+    writer = src.writeStream.foreachBatch(lambda b, i: seen.append((b.count(), int(spark.conf.get(key)))))
+    run_query(writer, "few_tasks", f"{tmp_path}/chk", {"availableNow": True})
+    assert seen == [(40, 4 * spark.sparkContext.defaultParallelism)]
+    assert spark.conf.get(key) == before
