@@ -95,3 +95,20 @@ def test_compaction_keeps_every_row_and_only_rewrites_days_with_new_ones(spark,
     days = [d for v in committed_versions(spark, folder.path).values() for d in v.values()]
     assert all(sum(f.endswith(".parquet") for f in os.listdir(d.removeprefix("file:"))) == 1 for d in days)
     assert ingest.compacted_people(spark, f"{workdir}/in", f"{workdir}/store").compact() == []
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, workdir):
+    """Each task leaves an output file, so a task per handful of files would keep them small."""
+    landing = f"{workdir}/in"
+    for i in range(200):
+        land(landing, f"{i}.csv", f"a{i},b,{i},2025-03-03T00:00:00.000000Z")
+    before = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    try:
+        ingest.ingest_run(spark, landing, workdir)
+        assert spark.conf.get("spark.sql.files.openCostInBytes") == before["spark.sql.files.openCostInBytes"]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    stored = ingest.ingested(spark, workdir)
+    assert stored.count() == 200 and len(stored.inputFiles()) <= 8
