@@ -8,6 +8,7 @@ import pytest
 
 from rivulet.jobs import ingest
 from rivulet.sources.versions import SchemaVersions
+from rivulet.streaming import compaction
 from rivulet.streaming.upsert import committed_versions
 
 T = dt.datetime(2025, 3, 3, 12)
@@ -112,3 +113,24 @@ def test_many_small_files_are_read_by_few_tasks(spark, workdir):
             spark.conf.set(k, v)
     stored = ingest.ingested(spark, workdir)
     assert stored.count() == 200 and len(stored.inputFiles()) <= 8
+
+
+def test_a_compaction_reads_many_small_files_per_task(spark, workdir, monkeypatch):
+    lines = spark.range(100).selectExpr("'f' AS file_name", "id::int AS line_no", "'a' AS name", "'b' AS surname", "'1' AS age",
+                                        "timestamp_seconds(0) AS process_time", "timestamp_seconds(0) AS landed_at")
+    lines.repartition(100).write.parquet(f"{workdir}/in")
+    tasks, merge = [], compaction.merge_buckets
+
+    def counted(rows, *args):
+        tasks.append(rows.rdd.getNumPartitions())
+        merge(rows, *args)
+
+    monkeypatch.setattr(compaction, "merge_buckets", counted)
+    folder = ingest.compacted_people(spark, f"{workdir}/in", f"{workdir}/days")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16m")
+    try:
+        folder.compact()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert folder.read().count() == 100 and tasks[0] <= 8
