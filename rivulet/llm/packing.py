@@ -155,8 +155,8 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, keep_ids
         tokens = encoder(tokenizer)
         for batch in portions(batches):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = tokens.ids(text) + struct.pack("<I", end_id)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokens.ids_of(batch["text"].to_pylist())):
+                ids += struct.pack("<I", end_id)
                 start, total = 0, len(ids) // 4
                 for piece, end in enumerate(range((total - 1) % capacity + 1, total + 1, capacity)):
                     part = ids[4 * start:4 * end]

@@ -89,8 +89,8 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int, file_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoder(tokenizer)
         for batch in portions(batches):
-            framed = [frame(i, np.frombuffer(tokens.ids(text) + struct.pack("<I", end_id), "<u4"))
-                      for i, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())]
+            framed = [frame(i, np.frombuffer(ids + struct.pack("<I", end_id), "<u4"))
+                      for i, ids in zip(batch["doc_id"].to_pylist(), tokens.ids_of(batch["text"].to_pylist()))]
             yield pa.RecordBatch.from_arrays([pa.array(framed, pa.binary())], ["record"])
 
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
